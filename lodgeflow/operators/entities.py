@@ -188,4 +188,4 @@ def drop_recently_loaded(batch: DataFrame, target: DataFrame, as_of, days: int =
     recent = (target.where((F.col(loaded_col) >= ts_lit(end - dt.timedelta(days=days)))
                            & (F.col(loaded_col) < ts_lit(end)))
               .select(*keys).distinct())
-    return batch.join(recent, list(keys), "left_anti")
+    return batch.join(recent, list(keys), "left_anti").select(*batch.columns)
