@@ -119,8 +119,8 @@ def message_delivery_keys(msgs: DataFrame) -> DataFrame:
 
 # --- subscription feed ----------------------------------------------------
 
-def distinct_submissions(quiz: DataFrame) -> DataFrame:
-    """Distinct (email, gated phone, email consent, SMS consent, time) of contactable rows."""
+def submission_contacts(quiz: DataFrame) -> DataFrame:
+    """(email, gated phone, email consent, SMS consent, time) of contactable rows, repeats kept."""
     kept = contactable(quiz)
     return kept.select(
         lower_strip("email").alias("email"),
@@ -128,7 +128,12 @@ def distinct_submissions(quiz: DataFrame) -> DataFrame:
         fc.consent_flag("marketing_consent").alias("email_consent_flag"),
         F.col("sms_opt_in").alias("sms_consent_flag"),
         F.col("time"),
-    ).distinct()
+    )
+
+
+def distinct_submissions(quiz: DataFrame) -> DataFrame:
+    """Distinct (email, gated phone, email consent, SMS consent, time) of contactable rows."""
+    return submission_contacts(quiz).distinct()
 
 
 def sms_subscribers(distinct: DataFrame) -> DataFrame:

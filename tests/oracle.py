@@ -11,17 +11,17 @@ from decimal import Decimal
 
 import duckdb
 
-SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
-                       "lodgeflow", "plans", "sql")
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+SQL_DIRS = [os.path.join(ROOT, "lodgeflow", "plans", "sql"), os.path.join(ROOT, "lodgeflow", "streaming")]
 
 
 def sql_text(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()
-
-
-def sql_names() -> list[str]:
-    return sorted(os.path.basename(p)[:-4] for p in glob.glob(os.path.join(SQL_DIR, "*.sql")))
+    for d in SQL_DIRS:
+        path = os.path.join(d, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path, encoding="utf-8") as fh:
+                return fh.read()
+    raise FileNotFoundError(name)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
