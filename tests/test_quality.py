@@ -130,3 +130,13 @@ def test_daily_report_format(spark):
         " validated_rows_count bigint, total_rows_count bigint, diff bigint, time bigint")
     row = q.daily_report(report, "2024-07-01").collect()[0]
     assert (row["validated_rows_count"], row["diff"]) == ("1,234,567", "0")
+
+
+def test_rule_from_sql_templates(spark):
+    from lodgeflow.functions.rules import sql_rule
+    sql_rule("valid_max_length", "length({column}) <= {param}", needs_param=True)
+    df = spark.createDataFrame([("abc",), ("abcdef",), (None,)], "v string")
+    entries = [q.RuleEntry("db", "t", "v", "valid_max_length", 4, 1)]
+    assert q.rule_counts(lambda d, t: df, entries).collect()[0]["validated_rows_count"] == 1
+    tags = sorted(r["validation_descriptions"] for r in q.tag_rows(df, entries).collect())
+    assert tags == ["", "", "valid_max_length(v);"]
