@@ -15,3 +15,12 @@ marketing stack into Spark DataFrame and Structured Streaming jobs:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package that run inside tasks (Arrow batch
+# functions, stream state processors, transports) are shipped by value, so
+# executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -51,7 +51,7 @@ def attach_value_counts(df: DataFrame, column: str, out_col: str,
     hot = F.broadcast(counts.orderBy(F.desc("_vc_n"), F.asc("_vc_value")).limit(top_k)
                       .select(F.col("_vc_value").alias("_vc_hot_value"),
                               F.col("_vc_n").alias("_vc_hot_n")))
-    flagged = df.join(hot, key.eqNullSafe(F.col("_vc_hot_value")) & key.isNotNull(), "left")
+    flagged = df.join(hot, key == F.col("_vc_hot_value"), "left")
     is_hot = F.col("_vc_hot_n").isNotNull()
     # Hot rows and NULL rows: salt 1..buckets, which never matches the salt-0
     # count rows and spreads them instead of hashing them to one partition.
