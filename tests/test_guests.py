@@ -119,3 +119,15 @@ def test_customer_cleansing_keeps_rows(spark, odd_dir):
     out = pg.customer_cleansing(spark, odd_dir)
     assert out.count() == spark.read.parquet(f"{odd_dir}/guests.parquet").count()
     assert set(cl.CLEANSING_COLUMNS) <= set(out.columns)
+
+
+def test_customer_cleansing_equals_its_parts(spark, odd_dir):
+    full = pg.customer_cleansing(spark, odd_dir)
+    names = pg.guest_name_clean(spark, odd_dir)
+    emails = pg.guest_email_clean(spark, odd_dir)
+    phones = pg.guest_phone_clean(spark, odd_dir)
+    flags = pg.membership_flags(spark, odd_dir)
+    from tests.oracle import spark_rows
+    for part in (names, emails, phones, flags):
+        cols = part.columns
+        assert spark_rows(full.select(*cols)) == spark_rows(part), cols

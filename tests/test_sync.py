@@ -171,3 +171,51 @@ def test_fetch_with_retries(spark):
     rec = T.StructType([T.StructField("Id", T.StringType()), T.StructField("State", T.StringType())])
     rows = sorted(r["Id"] for r in api.parse_documents(docs, "Reservations", rec, carry=["internal_property_code"]).collect())
     assert rows == ["A-1", "B-1"]
+
+
+class TableApi:
+    """A made-up booking API answering every request with fixed records per (entity, tenant)."""
+
+    def __init__(self, records: dict, down: set = frozenset()):
+        self.records = records
+        self.down = down
+
+    def fetch(self, request: dict) -> str:
+        from lodgeflow.sources.api import ENTITY_KEYS
+        key = (request["entity"], request["internal_property_code"])
+        if key in self.down:
+            raise TimeoutError("no answer")
+        return json.dumps({ENTITY_KEYS[request["entity"]]: self.records.get(key, [])})
+
+
+def _small_plan(spark, mode):
+    props = spark.createDataFrame([("T1", "s1", "b", "c", "x"), ("T2", "s2", "b", "c", "y")],
+                                  "internal_property_code string, subscription string, brand string, city string,"
+                                  " country string")
+    services = spark.createDataFrame([("S1", "T1", "Room", True, ("Bookable",))],
+                                     "Id string, internal_property_code string, Name string, IsActive boolean,"
+                                     " Data struct<Discriminator:string>")
+    return en.extract_plan(props, services, mode, as_of="2024-07-01T00:00:00Z",
+                           backfill_start="2024-01-01", backfill_end="2024-01-11")
+
+
+def test_api_sync_loads_and_stops_on_failure(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("Id", "State", "CreatedUtc", "UpdatedUtc")])
+    rec = {"Id": "r1", "State": "Confirmed", "CreatedUtc": "2024-01-02T00:00:00Z", "UpdatedUtc": "2024-01-02T00:00:00Z"}
+    api_ok = TableApi({("reservations", "T1"): [rec]})
+    target = new_run_dir(spark, "test-api-sync")
+    loaded = ps.run_api_sync(spark, _small_plan(spark, "full"), api_ok, target, {"reservations": schema},
+                             "2025-01-01T00:00:00Z", backoff_seconds=0)
+    # Two windows of T1 both answer the same record: one version is loaded.
+    assert loaded == {"reservations": 1}
+    rows = spark.read.parquet(f"{target}/reservations").collect()
+    assert [(r["Id"], r["internal_property_code"], r["UpdatedUtc"]) for r in rows] == [
+        ("r1", "T1", "2024-01-02 00:00:00Z")]
+    with pytest.raises(ps.ApiSyncError):
+        ps.run_api_sync(spark, _small_plan(spark, "full"), TableApi({}, {("reservations", "T2")}), target,
+                        {"reservations": schema}, "2025-01-01T00:00:00Z", attempts=2, backoff_seconds=0)
+    assert spark.read.parquet(f"{target}/reservations").count() == 1
+    inc = ps.run_api_sync(spark, _small_plan(spark, "incremental"), api_ok, target, {"reservations": schema},
+                          "2024-07-01T00:00:00Z", backoff_seconds=0)
+    assert inc == {"reservations": 0}
