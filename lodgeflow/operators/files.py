@@ -182,6 +182,13 @@ def with_source_systems(sources: DataFrame, systems: DataFrame) -> DataFrame:
     return sources.join(s, sources["table"] == s["_ss_table"], "left").drop("_ss_table")
 
 
+def with_table_counts(sources: DataFrame, counts: DataFrame) -> DataFrame:
+    """Set ``loaded_rows`` from a (table_name, rows) table of target row counts."""
+    c = counts.select(F.col("table_name").alias("_tc_table"), F.col("rows").cast("bigint").alias("_tc_rows"))
+    out = sources.join(c, sources["table"] == c["_tc_table"], "left")
+    return out.withColumn("loaded_rows", F.col("_tc_rows")).drop("_tc_table", "_tc_rows")
+
+
 def completeness(audited: DataFrame) -> DataFrame:
     """Add the loaded fractions (NULL operand or zero denominator gives NULL)."""
     headerless = F.col("table").isin(HEADERLESS_TABLES)

@@ -164,6 +164,32 @@ def reload_table(spark: SparkSession, table_path: str, replayed: DataFrame, stag
     return spark.read.parquet(table_path)
 
 
+def ingest_files(spark: SparkSession, chosen: DataFrame, sources: DataFrame, base: str, target_root: str,
+                 fmt: str = "csv", options: dict | None = None) -> dict[str, int]:
+    """Load the files each loader source picked (see :func:`file_ingest`) into its table.
+
+    Files are read together per source with one distributed read; ``append``
+    sources append, the others replace their table - but only when they
+    picked at least one file, so a replace with no new data keeps the old
+    rows.  The chosen paths reach the driver (Spark's file reader takes a
+    path list), which the sources' file limits keep small.  ``<target_root>/<table>`` receives the rows; returns the rows
+    loaded per source.
+    """
+    options = {"header": "true", **(options or {})}
+    plan = chosen.join(sources.select("source_name", "table"), "source_name")
+    per_source = plan.groupBy("source_name", "table", "write_mode").agg(
+        F.sort_array(F.collect_list(F.struct("seq", "filepath"))).alias("files")).collect()
+    loaded = {}
+    for row in sorted(per_source, key=lambda r: r["source_name"]):
+        paths = [f"{base.rstrip('/')}/{f['filepath']}" for f in row["files"]]
+        df = spark.read.options(**options).format(fmt).load(paths)
+        mode = "append" if row["write_mode"] == "append" else "overwrite"
+        df.write.mode(mode).parquet(f"{target_root}/{row['table']}")
+        loaded[row["source_name"]] = spark.read.parquet(f"{target_root}/{row['table']}").count() \
+            if mode == "overwrite" else df.count()
+    return loaded
+
+
 def file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path, size and modification time of every file under the folder."""
     return list_files(spark, data_dir)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgeflow.operators import files as fo
 from lodgeflow.plans import files as pfl
@@ -147,3 +148,31 @@ def test_reload_table_keeps_unloaded_rows(spark):
     replay = spark.createDataFrame([("new", 5)], "v string, time bigint")
     out = pfl.reload_table(spark, f"{run}/t", replay, f"{run}/stage")
     assert sorted(r["v"] for r in out.collect()) == ["new", "seed", "seed2"]
+
+
+def test_ingest_chosen_files(spark, tmp_path):
+    base = tmp_path / "store"
+    keys = ["landing/ext_ERP_prod_landing/SEU_ORDERS_20240101_001.csv",
+            "landing/ext_ERP_prod_landing/SEU_ORDERS_20240102_001.csv",
+            "landing/ext_ERP_prod_landing/SEU_ORDERS_20240103_001.csv"]
+    for i, k in enumerate(keys):
+        p = base / k
+        p.parent.mkdir(parents=True, exist_ok=True)
+        p.write_text(f"id,v\n{i},a\n{i},b\n")
+    files = listing(spark, [(k, 10, 3) for k in keys])
+    src = spark.createDataFrame([("inc", "db_raw.orders", keys[0], "append", "append", True, True, 0, 2),
+                                 ("rep", "db_raw.orders_copy", None, "replace", "replace", False, False, 1, 2)],
+                                SOURCE_SCHEMA)
+    src = src.withColumn("table", F.when(F.col("source_name") == "rep", "db_raw.orders").otherwise(F.col("table")))
+    chosen = fo.next_files(src, fo.manifest(files))
+    target = new_run_dir(spark, "test-ingest")
+    only_inc = chosen.where("source_name = 'inc'")
+    loaded = pfl.ingest_files(spark, only_inc, src, str(base), target)
+    assert loaded == {"inc": 4}
+    assert spark.read.parquet(f"{target}/db_raw.orders").count() == 4
+
+
+def test_table_counts_join(spark):
+    src = spark.createDataFrame([("a", "db_raw.t", None, "append", "append", True, True, 0, None)], SOURCE_SCHEMA)
+    counts = spark.createDataFrame([("db_raw.t", 12)], "table_name string, rows bigint")
+    assert fo.with_table_counts(src, counts).collect()[0]["loaded_rows"] == 12
