@@ -98,3 +98,27 @@ def parse_documents(docs: DataFrame, entity_key: str, record_schema: T.StructTyp
 
 def failed_requests(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") != "ok")
+
+
+class FetchError(RuntimeError):
+    """Raised when requests still fail after their retries."""
+
+
+def fetch_records(requests: DataFrame, transport, entity: str, record_schema: T.StructType, staging_path: str,
+                  carry: list[str] | None = None, attempts: int = REQUEST_ATTEMPTS,
+                  backoff_seconds: float = BACKOFF_SECONDS) -> DataFrame:
+    """Fetch every request of one entity and return the records of all responses as rows.
+
+    The responses are written to ``staging_path`` (a folder under the shared
+    checkpoint root) before anything else reads them, so each request is sent
+    once even when the result is read several times or a task is retried
+    downstream.  If any request still fails after ``attempts`` tries the job
+    stops with :class:`FetchError` and returns nothing.
+    """
+    fetched = fetch_responses(requests, transport, attempts, backoff_seconds)
+    fetched.write.mode("overwrite").parquet(staging_path)
+    responses = requests.sparkSession.read.schema(fetched.schema).parquet(staging_path)
+    bad = failed_requests(responses).limit(5).collect()
+    if bad:
+        raise FetchError("requests failed: " + "; ".join(str(r["error"]) for r in bad))
+    return parse_documents(responses, ENTITY_KEYS[entity], record_schema, carry=carry)
