@@ -173,6 +173,30 @@ def test_fetch_with_retries(spark):
     assert rows == ["A-1", "B-1"]
 
 
+def test_fetch_records_stages_and_parses(spark):
+    from pyspark.sql import types as T
+    reqs = spark.createDataFrame([("reservations", "A"), ("reservations", "B"), ("reservations", "EMPTY")],
+                                 "entity string, internal_property_code string")
+    rec = T.StructType([T.StructField("Id", T.StringType()), T.StructField("State", T.StringType())])
+    rows = api.fetch_records(reqs, FlakyApi({"B": 1}), "reservations", rec,
+                             new_run_dir(spark, "test-fetch-records"), carry=["internal_property_code"],
+                             backoff_seconds=0)
+    got = sorted((r["internal_property_code"], r["Id"], r["State"]) for r in rows.collect())
+    assert got == [("A", "A-1", "Confirmed"), ("B", "B-1", "Confirmed")]
+    # Reading the result again uses the staged responses, not a second fetch.
+    assert rows.count() == 2
+
+
+def test_fetch_records_stops_when_a_request_keeps_failing(spark):
+    from pyspark.sql import types as T
+    reqs = spark.createDataFrame([("reservations", "A"), ("reservations", "DOWN")],
+                                 "entity string, internal_property_code string")
+    rec = T.StructType([T.StructField("Id", T.StringType())])
+    with pytest.raises(api.FetchError):
+        api.fetch_records(reqs, FlakyApi({"DOWN": 9}), "reservations", rec,
+                          new_run_dir(spark, "test-fetch-records"), attempts=2, backoff_seconds=0)
+
+
 class TableApi:
     """A made-up booking API answering every request with fixed records per (entity, tenant)."""
 
