@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgeflow.operators.skew import broadcast_if_small
+
 OUTBOX_SCHEMA = T.StructType([
     T.StructField("delivery_key", T.StringType()),
     T.StructField("payload", T.StringType()),
@@ -112,7 +114,12 @@ def deliver(spark: SparkSession, requests: DataFrame, outbox_path: str, transpor
     transport = transport or AcceptingTransport()
     run_id = uuid.uuid4().hex
     pending = requests.select("delivery_key", "payload")
-    sent = read_outbox(spark, outbox_path).where(F.col("status") == SENT).select("delivery_key")
+    # The outbox only grows; the sent keys are first matched against this
+    # run's keys (broadcast after a size check) where the outbox is read, so
+    # a run does not shuffle every key ever sent.
+    wanted = broadcast_if_small(pending.select(F.col("delivery_key").alias("_p_key")).distinct())
+    sent = (read_outbox(spark, outbox_path).where(F.col("status") == SENT).select("delivery_key")
+            .join(wanted, F.col("delivery_key") == F.col("_p_key"), "left_semi"))
     pending = pending.join(sent, "delivery_key", "left_anti")
     if parallelism:
         pending = pending.repartition(parallelism)
