@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.binary_packing import write_packed
+from lodgeflow.llm.context_tree import score_texts
 from lodgeflow.llm.curve_packing import pack_along_curve
 from lodgeflow.llm.near_duplicates import near_duplicate_groups
+from lodgeflow.llm.toxic_spans import fit_toxicity, toxicity_scores
+from lodgeflow.llm.url_filter import judge_urls
 from lodgeflow.sources.tables import read_table
 
 
@@ -25,3 +28,30 @@ def binary_packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Packed token rows of all documents: borders, members and a checksum of each row's ids."""
     rows = write_packed(spark, read_table(spark, folder, "documents"))
     return rows.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def _in_fold(id_col: str, folds: int, fold: int) -> Column:
+    """Whether a row belongs to a fixed fold, by a checksum of its id."""
+    return F.crc32(F.col(id_col).cast("string")) % folds == fold
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; labels of a fifth of the documents are never learned."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.where(~_in_fold("doc_id", 5, 0)))
+    scores = toxicity_scores(docs, model)
+    return scores.select("doc_id", _in_fold("doc_id", 5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    return judge_urls(read_table(spark, folder, "pages", ["page_id", "url"]), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Context-tree and word-frequency score of every document; a seventh of them is never learned from."""
+    return score_texts(spark, read_table(spark, folder, "documents"), _in_fold("doc_id", 7, 2))

@@ -41,14 +41,15 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
-def _letter_codes() -> np.ndarray:
+def _letter_codes(parting: bytes) -> np.ndarray:
     codes = np.arange(1, 257, dtype=np.uint64)
     codes[65:91] = codes[97:123]
-    codes[[32, 9, 10, 11, 12, 13]] = 0
+    codes[list(parting)] = 0
     return codes
 
 
-_CODES = _letter_codes()
+_CODES = _letter_codes(b" \t\n\v\f\r")
+BARE_WORDS = _letter_codes(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
 def _power_tables(n: int) -> np.ndarray:
@@ -91,15 +92,17 @@ def text_blocks(ids: pa.Array, texts: pa.Array, max_bytes: int = 2_000_000):
         at = to
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(offsets: np.ndarray, data: np.ndarray,
+                letters: np.ndarray = _CODES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash the lower-cased words of a block.
 
+    With ``letters=BARE_WORDS`` ASCII punctuation parts words as white space does.
     Returns each word's hash and start byte, and per text the index of its
     first word (with the total at the end).
     """
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
-    codes = _CODES[data]
+    codes = letters[data]
     inside = codes != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
