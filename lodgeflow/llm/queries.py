@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from lodgeflow.llm.binary_packing import write_packed
 from lodgeflow.llm.context_tree import score_texts
 from lodgeflow.llm.curve_packing import pack_along_curve
+from lodgeflow.llm.decontamination import benchmark_leaks
+from lodgeflow.llm.license_scan import scan_licenses
 from lodgeflow.llm.near_duplicates import near_duplicate_groups
+from lodgeflow.llm.quality_outliers import judge_quality
+from lodgeflow.llm.repeated_lines import delete_repeated_runs
 from lodgeflow.llm.toxic_spans import fit_toxicity, toxicity_scores
 from lodgeflow.llm.url_filter import judge_urls
 from lodgeflow.sources.tables import read_table
@@ -55,3 +59,24 @@ def judged_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Context-tree and word-frequency score of every document; a seventh of them is never learned from."""
     return score_texts(spark, read_table(spark, folder, "documents"), _in_fold("doc_id", 7, 2))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the quality rules."""
+    return judge_quality(spark, read_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and labels of every document."""
+    return scan_licenses(spark, read_table(spark, folder, "documents"))
+
+
+def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how much of it."""
+    return benchmark_leaks(spark, read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of every document after deleting line runs that an earlier document has."""
+    cleaned = delete_repeated_runs(spark, read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "text", "deleted_lines")
