@@ -53,8 +53,10 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     levels = max(int(longest).bit_length() - 1, 0)
     for k in range(levels):
         half = 1 << k
-        there = F.lead("at", half).over(order) == F.col("at") + half
-        names = names.withColumn(f"n{k + 1}", F.when(there, F.xxhash64(F.lit(k), f"n{k}", F.lead(f"n{k}", half).over(order))))
+        behind = F.lead(f"n{k}", half).over(order)
+        # Both halves must be whole: no gap between them, and neither cut short by the text's end.
+        whole = (F.lead("at", half).over(order) == F.col("at") + half) & F.col(f"n{k}").isNotNull() & behind.isNotNull()
+        names = names.withColumn(f"n{k + 1}", F.when(whole, F.xxhash64(F.lit(k), f"n{k}", behind)))
     names = scratch.save(names.drop("name"), "names")
 
     state = names.select("doc", "at", F.lit(0).alias("length"), F.lit(0).cast("long").alias("prefix"))
