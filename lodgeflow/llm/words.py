@@ -115,3 +115,20 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray,
     up, down = _power_tables(len(data))
     sums = np.add.reduceat(codes * up[:len(data)], starts)
     return mix(sums * down[starts]), starts, firsts
+
+
+def stem_hashes(data: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...], letters: np.ndarray = _CODES) -> np.ndarray:
+    """Hash of each word's first ``size`` bytes, one row for each size; 0 where the word is no longer than that."""
+    out = np.zeros((len(sizes), len(starts)), dtype=np.uint64)
+    if not len(starts):
+        return out
+    codes = letters[data]
+    up, down = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(codes * up[:len(data)], out=sums[1:])
+    lengths = np.add.reduceat((codes != 0).astype(np.int64), starts)
+    for k, size in enumerate(sizes):
+        longer = lengths > size
+        at = starts[longer]
+        out[k, longer] = mix((sums[at + size] - sums[at]) * down[at] + np.uint64(size))
+    return out

@@ -77,6 +77,23 @@ def test_toxicity_of_unseen_documents(spark):
             assert r["score"] < 0.5
 
 
+def test_inflected_toxic_words_are_known_by_their_stem(spark):
+    # The stem is made up for the test; each ending comes only once or twice.
+    rows = [(i, prose(i, 40) + (f" snarkf{prose(i + 7000, 1)} {prose(i, 5)}" if i % 3 == 0 else "")) for i in range(300)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity_scores(docs, fit_toxicity(docs, labels)).collect()}
+    assert sum(got[i] == (i % 3 == 0) for i in range(200, 300)) >= 99
+
+
+def test_balanced_labels_still_find_toxic_words(spark):
+    rows = [(i, prose(i, 30) + (" grumblewort" if i % 2 else "")) for i in range(200)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(150)], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity_scores(docs, fit_toxicity(docs, labels)).collect()}
+    assert all(got[i] == bool(i % 2) for i in range(150, 200))
+
+
 def test_benchmark_items_with_other_values(spark):
     item = "Anna has 12 apples and gives 5 apples to Ben before they walk home, so how many apples does Anna still have after that walk"
     other = "the quick brown fox jumps over the lazy dog while seven small cats watch from an old wooden fence nearby"
