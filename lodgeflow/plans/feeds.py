@@ -9,6 +9,8 @@ batch and appends the sent phones to the ledger only after delivery.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,15 +64,18 @@ def email_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_feed(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                  lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES,
                  campaign: fd.Campaign = fd.Campaign()) -> DataFrame:
-    """Messages for the valid submissions of the last ``lookback_minutes`` before ``as_of``."""
-    return fd.message_feed(_forms(spark, data_dir), epoch_seconds(as_of), lookback_minutes, campaign)
+    """Deliver a message for each valid submission of the last ``lookback_minutes`` before ``as_of``; returns them."""
+    forms = _forms(spark, data_dir)
+    run_message_feed(spark, forms, f"{new_run_dir(spark, 'message-feed')}/outbox", as_of, lookback_minutes, campaign)
+    return fd.message_feed(forms, epoch_seconds(as_of), lookback_minutes, campaign)
 
 
 def message_payload(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     lookback_minutes: int = DEFAULT_LOOKBACK_MINUTES,
                     campaign: fd.Campaign = fd.Campaign()) -> DataFrame:
     """The JSON body of each message of the feed."""
-    return message_feed(spark, data_dir, as_of, lookback_minutes, campaign).select("email", "time", "payload")
+    msgs = fd.message_feed(_forms(spark, data_dir), epoch_seconds(as_of), lookback_minutes, campaign)
+    return msgs.select("email", "time", "payload")
 
 
 def run_message_feed(spark: SparkSession, forms: DataFrame, outbox_path: str, as_of=DEFAULT_AS_OF,
@@ -123,8 +128,15 @@ def ledger_anti_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger rows a subscription run appends."""
-    return fd.ledger_advance(ledger_anti_join(spark, data_dir)).select("x_value", "record_time", "other_x_value")
+    """Append each unseen phone's newest time to a copy of the ledger; returns the appended rows."""
+    run_dir = new_run_dir(spark, "ledger-advance")
+    ledger_path, rows_path = f"{run_dir}/ledger", f"{run_dir}/rows"
+    _ledger(spark, data_dir).write.parquet(ledger_path)
+    (fd.ledger_advance(ledger_anti_join(spark, data_dir)).select("x_value", "record_time", "other_x_value")
+     .write.parquet(rows_path))
+    rows = spark.read.parquet(rows_path)
+    rows.select("x_value", "record_time").write.mode("append").parquet(ledger_path)
+    return rows
 
 
 def batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +145,11 @@ def batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unseen phones' newest rows with their batch numbers."""
-    feed = fd.subscription_feed(_quiz(spark, data_dir), _ledger(spark, data_dir))
+    """Subscribe the unseen phones, against a copy of the ledger; returns their rows with batch numbers."""
+    run_dir, quiz = new_run_dir(spark, "subscription-feed"), _quiz(spark, data_dir)
+    _ledger(spark, data_dir).write.parquet(f"{run_dir}/ledger")
+    run_subscription_feed(spark, quiz, f"{run_dir}/ledger", f"{run_dir}/outbox")
+    feed = fd.subscription_feed(quiz, _ledger(spark, data_dir))
     return feed.select("x_value", "other_x_value", "time", "batch")
 
 
@@ -145,32 +160,62 @@ def subscription_payload(spark: SparkSession, data_dir: str,
     return fd.subscription_payloads(feed, target)
 
 
+def settle_subscriptions(spark: SparkSession, ledger_path: str, outbox_path: str) -> None:
+    """Record in the ledger what earlier runs sent but did not record, for example after a crash.
+
+    ``<outbox_path>_planned`` holds each run's phones by delivery key and
+    ``<outbox_path>_settled`` the runs whose sent phones are in the ledger.
+    """
+    planned_path, settled_path = f"{outbox_path}_planned", f"{outbox_path}_settled"
+    if not dl.path_exists(spark, planned_path):
+        return
+    planned = spark.read.parquet(planned_path)
+    settled = (spark.read.parquet(settled_path) if dl.path_exists(spark, settled_path)
+               else spark.createDataFrame([], "plan string"))
+    unsettled = [r["plan"] for r in planned.select("plan").distinct().join(settled, "plan", "left_anti").collect()]
+    if not unsettled:
+        return
+    sent = dl.read_outbox(spark, outbox_path).where(F.col("status") == dl.SENT).select("delivery_key")
+    rows = (planned.where(F.col("plan").isin(unsettled)).join(sent, "delivery_key", "left_semi")
+            .select("x_value", "record_time").distinct())
+    recorded = spark.read.parquet(ledger_path).select("x_value", "record_time")
+    stage = f"{new_run_dir(spark, 'subscription-settled')}/rows"
+    rows.join(recorded, ["x_value", "record_time"], "left_anti").write.parquet(stage)
+    spark.read.parquet(stage).write.mode("append").parquet(ledger_path)
+    spark.createDataFrame([(p,) for p in unsettled], "plan string").write.mode("append").parquet(settled_path)
+
+
 def run_subscription_feed(spark: SparkSession, quiz: DataFrame, ledger_path: str, outbox_path: str,
                           target: fd.SubscriptionTarget = fd.SubscriptionTarget(), transport=None,
                           batch_size: int = fd.SUBSCRIPTION_BATCH_SIZE) -> str:
     """One subscription run; returns its run id.
 
     The run's rows are staged first, so batch numbers and payloads stay fixed
-    while they are delivered.  The ledger gains the phones of sent batches
-    only, after delivery.  ``<outbox_path>_batches`` logs every run's
+    while they are delivered.  A batch's delivery key is made of its phones and
+    their times, so a phone that comes again later is sent again.  The ledger
+    gains the phones of sent batches only, after delivery; what an interrupted
+    run sent is recorded before the next one plans its batches.  ``<outbox_path>_batches`` logs every run's
     batches (run_id, batch, delivery_key, payload, status).  Failed batches
     raise :class:`DeliveryError` once the ledger holds the sent ones.
     """
+    settle_subscriptions(spark, ledger_path, outbox_path)
     stage = f"{new_run_dir(spark, 'subscription-stage')}/feed"
     ledger = spark.read.parquet(ledger_path)
     fd.subscription_feed(quiz, ledger, batch_size).write.parquet(stage)
     feed = spark.read.parquet(stage)
-    payloads = fd.subscription_payloads(feed, target).withColumn("delivery_key", F.sha2("payload", 256))
+    members = F.sort_array(F.collect_list(F.struct("x_value", "time")))
+    keys = feed.groupBy("batch").agg(F.sha2(F.to_json(members), 256).alias("delivery_key"))
+    (feed.join(keys, "batch").select(F.lit(uuid.uuid4().hex).alias("plan"), "delivery_key", "x_value",
+                                     F.col("time").alias("record_time"))
+     .write.mode("append").partitionBy("plan").parquet(f"{outbox_path}_planned"))
+    payloads = fd.subscription_payloads(feed, target).join(keys, "batch")
     run_id = dl.deliver(spark, payloads, outbox_path, transport, raise_on_failure=False)
     attempts = dl.read_outbox(spark, outbox_path).where(F.col("run_id") == run_id)
     results = payloads.join(attempts.select("delivery_key", "status"), "delivery_key")
     (results.select(F.lit(run_id).alias("run_id"), "batch", "delivery_key", "payload", "status")
      .write.mode("append").parquet(f"{outbox_path}_batches"))
     logged = spark.read.parquet(f"{outbox_path}_batches").where(F.col("run_id") == run_id)
-    sent_batches = logged.where(F.col("status") == dl.SENT).select("batch")
-    (feed.join(sent_batches, "batch", "left_semi")
-     .select("x_value", F.col("time").alias("record_time"))
-     .write.mode("append").parquet(ledger_path))
+    settle_subscriptions(spark, ledger_path, outbox_path)
     if logged.where(F.col("status") == dl.FAILED).limit(1).count():
         raise dl.DeliveryError(f"some subscription batches failed in run {run_id}")
     return run_id

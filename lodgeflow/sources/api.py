@@ -65,15 +65,17 @@ def _fetcher(transport, attempts: int, backoff: float, columns: list[str]):
 
 def fetch_responses(requests: DataFrame, transport, attempts: int = REQUEST_ATTEMPTS,
                     backoff_seconds: float = BACKOFF_SECONDS, parallelism: int | None = None) -> DataFrame:
-    """One row per request with ``response`` (JSON text), ``status``, ``error`` and ``attempts``."""
+    """One row per request with ``response`` (JSON text), ``status``, ``error`` and ``attempts``.
+
+    ``parallelism`` tasks fetch side by side (the cluster's default parallelism if not given).
+    """
     simple = [f.name for f in requests.schema.fields
               if not isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))]
     req = requests
     for f in requests.schema.fields:
         if f.name not in simple:
             req = req.withColumn(f.name, F.to_json(F.col(f.name)))
-    if parallelism:
-        req = req.repartition(parallelism)
+    req = req.repartition(parallelism or requests.sparkSession.sparkContext.defaultParallelism)
     schema = T.StructType(req.schema.fields + [
         T.StructField("response", T.StringType()),
         T.StructField("status", T.StringType()),

@@ -108,7 +108,8 @@ def deliver(spark: SparkSession, requests: DataFrame, outbox_path: str, transpor
             parallelism: int | None = None, raise_on_failure: bool = True) -> str:
     """Send each request (``delivery_key``, ``payload``) not yet sent; return the run id.
 
-    ``requests`` must hold one row per key.  Raises :class:`DeliveryError`
+    ``requests`` must hold one row per key; they are sent by ``parallelism``
+    tasks side by side (the cluster's default parallelism if not given).  Raises :class:`DeliveryError`
     after the outbox is written when a request failed.
     """
     transport = transport or AcceptingTransport()
@@ -121,8 +122,7 @@ def deliver(spark: SparkSession, requests: DataFrame, outbox_path: str, transpor
     sent = (read_outbox(spark, outbox_path).where(F.col("status") == SENT).select("delivery_key")
             .join(wanted, F.col("delivery_key") == F.col("_p_key"), "left_semi"))
     pending = pending.join(sent, "delivery_key", "left_anti")
-    if parallelism:
-        pending = pending.repartition(parallelism)
+    pending = pending.repartition(parallelism or spark.sparkContext.defaultParallelism, "delivery_key")
     results = pending.mapInPandas(_sender(transport, run_id), OUTBOX_SCHEMA)
     results.write.mode("append").parquet(outbox_path)
     if raise_on_failure:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +142,52 @@ def test_subscription_rerun_sends_nothing(spark):
     assert pf.run_batches(spark, outbox, second).count() == 0
 
 
+def _one_quiz_row(spark, time):
+    # A made-up quiz answer.
+    return spark.createDataFrame([("ann@example.com", "+12025550100", "yes", "1", time, None, None)], QUIZ_SCHEMA)
+
+
+class Recorder:
+    """Accepts every request and leaves a file for each in a folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def send(self, key, payload):
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as out:
+            out.write(f"{os.getpid()} {key}")
+        return True, None
+
+
+def test_returning_subscriber_is_sent_again(spark, tmp_path):
+    run_dir, calls = new_run_dir(spark, "test-subs-again"), Recorder(str(tmp_path))
+    ledger_path, outbox = f"{run_dir}/ledger", f"{run_dir}/outbox"
+    spark.createDataFrame([], "x_value string, record_time bigint").write.parquet(ledger_path)
+    for time, sent in ((100, 1), (100, 1), (200, 2), (200, 2)):
+        pf.run_subscription_feed(spark, _one_quiz_row(spark, time), ledger_path, outbox, transport=calls)
+        assert len(list(tmp_path.iterdir())) == sent
+    assert sorted(r["record_time"] for r in spark.read.parquet(ledger_path).collect()) == [100, 200]
+
+
+def test_crash_after_delivery_is_settled_by_the_next_run(spark, tmp_path, monkeypatch):
+    run_dir, calls = new_run_dir(spark, "test-subs-crash"), Recorder(str(tmp_path))
+    ledger_path, outbox = f"{run_dir}/ledger", f"{run_dir}/outbox"
+    spark.createDataFrame([], "x_value string, record_time bigint").write.parquet(ledger_path)
+    deliver = dl.deliver
+
+    def crash(*args, **kwargs):
+        deliver(*args, **kwargs)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        broken.setattr(dl, "deliver", crash)
+        pf.run_subscription_feed(spark, _one_quiz_row(spark, 100), ledger_path, outbox, transport=calls)
+    assert spark.read.parquet(ledger_path).count() == 0
+    pf.run_subscription_feed(spark, _one_quiz_row(spark, 100), ledger_path, outbox, transport=calls)
+    assert [tuple(r) for r in spark.read.parquet(ledger_path).collect()] == [("+12025550100", 100)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_failed_batch_does_not_advance_ledger(spark):
     quiz = spark.createDataFrame([("ann@example.com", "+12025550100", "yes", "1", 100, None, None)], QUIZ_SCHEMA)
     run_dir = new_run_dir(spark, "test-subs-fail")

@@ -45,6 +45,9 @@ def test_email_parts(spark):
     assert one(spark, fc.email_domain, ["Ann@Example.de", None, "noat"]) == ["example.de", "", ""]
     assert one(spark, fc.email_valid, ["ann@example.com junk", "ann@example", None, '"a!b"@x.org',
                                        "a@[10.0.0.1]"]) == [True, False, False, True, True]
+    long = "ab" * 25_000
+    assert one(spark, fc.email_valid, [f'"{long}"@x.org', f'"{long}@x.org', "a." * 25_000 + "a@x.org", "a@" + "b." * 25_000 + "c"]) == [
+        True, False, True, True]
 
 
 def test_phone_clean_and_valid(spark):

@@ -140,3 +140,7 @@ def test_rule_from_sql_templates(spark):
     assert q.rule_counts(lambda d, t: df, entries).collect()[0]["validated_rows_count"] == 1
     tags = sorted(r["validation_descriptions"] for r in q.tag_rows(df, entries).collect())
     assert tags == ["", "", "valid_max_length(v);"]
+    spaced = df.withColumnRenamed("v", "a b")
+    entries = [q.RuleEntry("db", "t", "a b", "valid_max_length", 4, 1)]
+    assert q.rule_counts(lambda d, t: spaced, entries).collect()[0]["validated_rows_count"] == 1
+    assert q.tag_rows(spaced, entries).where("validation_descriptions <> ''").count() == 1
