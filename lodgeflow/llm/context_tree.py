@@ -125,11 +125,14 @@ def build_tree(spark: SparkSession, runs: DataFrame, scratch: Scratch) -> list[t
              .groupBy("context", "node").agg(F.sum(F.expr("if(bit = 0, n, 0)")).alias("zeros"),
                                              F.sum(F.expr("if(bit = 1, n, 0)")).alias("ones"))
              .withColumn("split", F.lit(None).cast("double")))
-    tables = []
+    tables, longer = [], None
     for depth in range(DEPTH, -1, -1):
         own = _evidence(F.col("zeros"), F.col("ones"))
-        level = scratch.save(level.select("context", "node", "zeros", "ones", own.alias("own"),
+        level = stored = scratch.save(level.select("context", "node", "zeros", "ones", own.alias("own"),
                                           F.coalesce("split", own).alias("split")), f"depth-{depth}")
+        if longer is not None:
+            scratch.drop(longer)
+        longer = stored
         slots = (level.mapInArrow(_to_slots(depth), "slot long, zeros long, ones long, own double, split double")
                  .groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "own", "split")])
                  .selectExpr("cast(slot as int) as slot", "cast((ones + 0.5) / (zeros + ones + 1) as float) as one",
@@ -145,6 +148,7 @@ def build_tree(spark: SparkSession, runs: DataFrame, scratch: Scratch) -> list[t
         level = (level.select(shorter.alias("context"), "node", "zeros", "ones", weighted.alias("weighted"))
                  .groupBy("context", "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
                                                  F.sum("weighted").alias("split")))
+    scratch.drop(longer)
     return tables
 
 
