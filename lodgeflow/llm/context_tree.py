@@ -22,12 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.scratch import Scratch
-from lodgeflow.llm.words import mix, text_blocks, word_hashes
+from lodgeflow.llm.words import text_blocks, word_hashes
 
 DEPTH = 5
 SLOT_BITS = (8, 16, 20, 21, 22, 22)
 COMMON_WORDS = 1_000_000
 BLOCK_BYTES = 4_000_000
+BLOCK_TEXTS = 1 << 16
+RAREST = 1e-7
+# A slot is cut from the sum of two products, one for each half of a decision's 48 bits; neither side of it overflows.
+_FAR, _NEAR, _LOW, _PRODUCT_BITS = 0x2545F4914F, 0x1E3779B97F, 0xFFFFFF, 38
+_CHUNK = 16_384
 _COMPACT = 3_000_000
 _COUNTS = "kind int, key long, n long"
 _PARTS = "row long, doc_id long, held_out boolean, word long, n long, n_known long, base double, score double"
@@ -35,13 +40,13 @@ _PARTS = "row long, doc_id long, held_out boolean, word long, n long, n_known lo
 
 def byte_runs(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Each byte with the ``DEPTH`` bytes before it in its text, the byte itself lowest; 0 stands before a text."""
-    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
     runs = data.astype(np.uint64)
     for back in range(1, DEPTH + 1):
-        earlier = np.zeros(len(data), dtype=np.uint64)
-        earlier[back:] = data[:-back]
-        earlier[place < back] = 0
-        runs |= earlier << np.uint64(8 * back)
+        runs[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
+    for place in range(DEPTH):
+        # What a text's first bytes took from the text before it goes again.
+        at = offsets[:-1] + place
+        runs[at[at < len(data)]] &= np.uint64((1 << 8 * (place + 1)) - 1)
     return runs
 
 
@@ -96,97 +101,105 @@ def _evidence(zeros: Column, ones: Column) -> Column:
     return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1))
 
 
-def _slots(depth: int, context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Slot of a decision: context bytes, and the known bits of the byte behind a leading 1."""
-    place = (context << np.uint64(8)) + node
-    return (place if depth < 2 else mix(place) >> np.uint64(64 - SLOT_BITS[depth])).astype(np.int64)
+def _slot_column(depth: int, place: Column) -> Column:
+    """Slot of a decision, the native form of what :func:`run_scores` computes."""
+    if depth < 2:
+        return place.cast("int")
+    product = F.shiftright(place, 24) * _FAR + place.bitwiseAND(_LOW) * _NEAR
+    return F.shiftright(product, _PRODUCT_BITS - SLOT_BITS[depth]).bitwiseAND((1 << SLOT_BITS[depth]) - 1).cast("int")
 
 
-def _to_slots(depth: int):
-    def run(batches):
-        for batch in batches:
-            context, node = (batch.column(k).to_numpy().astype(np.uint64) for k in (0, 1))
-            yield pa.RecordBatch.from_arrays([pa.array(_slots(depth, context, node)), *batch.columns[2:]],
-                                             names=["slot", "zeros", "ones", "own", "split"])
-
-    return run
-
-
-def build_tree(spark: SparkSession, runs: DataFrame, scratch: Scratch) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each depth the probability of a 1 and the weight of stopping there, by slot.
+def build_tree(spark: SparkSession, runs: DataFrame, scratch: Scratch) -> list[np.ndarray]:
+    """For each depth a table of slots: probability of a 1 (0 if never seen) and weight of stopping there.
 
     ``runs``: ``key`` (byte run) and ``n``.  Works from the longest contexts to
-    the empty one; a context's children are the contexts one byte longer.
+    the empty one; a context's children are the contexts one byte longer.  A
+    decision's ``place`` holds its context's bytes and, lowest, the bits known of
+    the byte behind a leading 1.
     """
-    bit = "explode(sequence(0, 7)) as k"
-    level = (runs.selectExpr("shiftright(key, 8) as context", "key & 255 as byte", "n", bit)
-             .selectExpr("context", "cast(shiftleft(1, k) + shiftright(byte, 8 - k) as bigint) as node",
-                         "shiftright(byte, 7 - k) & 1 as bit", "n")
-             .groupBy("context", "node").agg(F.sum(F.expr("if(bit = 0, n, 0)")).alias("zeros"),
-                                             F.sum(F.expr("if(bit = 1, n, 0)")).alias("ones"))
-             .withColumn("split", F.lit(None).cast("double")))
+    level = (runs.selectExpr("key", "n", "explode(sequence(0, 7)) as k")
+             .selectExpr("key - (key & 255) + shiftleft(1L, k) + shiftright(key & 255, 8 - k) as place",
+                         "if((shiftright(key, 7 - k) & 1) = 1, n, 0L) as ones", "n")
+             .groupBy("place").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones"))
+             .select("place", (F.col("n") - F.col("ones")).alias("zeros"), "ones"))
     tables, longer = [], None
     for depth in range(DEPTH, -1, -1):
-        own = _evidence(F.col("zeros"), F.col("ones"))
-        level = stored = scratch.save(level.select("context", "node", "zeros", "ones", own.alias("own"),
-                                          F.coalesce("split", own).alias("split")), f"depth-{depth}")
+        stored = scratch.save(level, f"depth-{depth}")
         if longer is not None:
             scratch.drop(longer)
         longer = stored
-        slots = (level.mapInArrow(_to_slots(depth), "slot long, zeros long, ones long, own double, split double")
-                 .groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "own", "split")])
-                 .selectExpr("cast(slot as int) as slot", "cast((ones + 0.5) / (zeros + ones + 1) as float) as one",
-                             "cast(1 / (1 + exp(least(split - own, 80))) as float) as stop").toArrow())
-        one, stop = np.full(1 << SLOT_BITS[depth], np.nan, np.float32), np.ones(1 << SLOT_BITS[depth], np.float32)
+        level = stored.withColumn("own", _evidence(F.col("zeros"), F.col("ones")))
+        level = level.withColumn("split", F.col("own")) if depth == DEPTH else level
+        slots = (level.groupBy(_slot_column(depth, F.col("place")).alias("slot"))
+                 .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "own", "split")])
+                 # No bit is ever certain, so that every text has a finite score.
+                 .selectExpr("slot", f"cast(greatest(least((ones + 0.5D) / (zeros + ones + 1), {1 - RAREST}D), {RAREST}D) as float) as one",
+                             "cast(1 / (1 + exp(least(split - own, 80D))) as float) as stop").toArrow())
+        table = np.zeros((1 << SLOT_BITS[depth], 2), np.float32)
         at = slots.column("slot").to_numpy()
-        one[at], stop[at] = slots.column("one").to_numpy(), slots.column("stop").to_numpy()
-        tables.insert(0, (one, stop if depth < DEPTH else stop[:0]))
+        table[at, 0] = slots.column("one").to_numpy()
+        table[at, 1] = slots.column("stop").to_numpy() if depth < DEPTH else 1
+        tables.insert(0, table)
         # log(own / 2 + split / 2), computed from the larger of the two.
         high, low = F.greatest("own", "split"), F.least("own", "split")
-        weighted = F.when(F.lit(depth == DEPTH), F.col("own")).otherwise(high + F.log1p(F.exp(low - high)) - math.log(2))
-        shorter = F.expr(f"context & {(1 << 8 * max(depth - 1, 0)) - 1}L")
-        level = (level.select(shorter.alias("context"), "node", "zeros", "ones", weighted.alias("weighted"))
-                 .groupBy("context", "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"),
-                                                 F.sum("weighted").alias("split")))
+        weighted = F.col("own") if depth == DEPTH else high + F.log1p(F.exp(low - high)) - math.log(2)
+        level = (level.select(F.col("place").bitwiseAND((1 << 8 * max(depth, 1)) - 1).alias("place"), "zeros", "ones", weighted.alias("split"))
+                 .groupBy("place").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "split")]))
     scratch.drop(longer)
     return tables
 
 
-def run_scores(runs: np.ndarray, tables: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def run_scores(runs: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each run's last byte after the bytes before it.
 
     A context that training never saw ends the mixture at the longest one it saw.
     """
-    byte, total = runs & np.uint64(255), np.zeros(len(runs))
-    for k in range(8):
-        node = np.uint64(1 << k) + (byte >> np.uint64(8 - k))
-        one, left = np.zeros(len(runs)), np.ones(len(runs))
-        last = np.full(len(runs), 0.5)
-        for depth, (ones, stops) in enumerate(tables):
-            context = (runs >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-            slot = _slots(depth, context, node)
-            p = ones[slot]
-            seen = ~np.isnan(p)
-            last = np.where(seen, p, last)
-            use = np.where(seen, stops[slot] if depth < len(tables) - 1 else 1.0, 0.0) * left
-            one += use * last
-            left -= use
-        one += left * last
-        total += np.log10(np.where((byte >> np.uint64(7 - k)) & np.uint64(1), one, 1 - one))
+    total = np.zeros(len(runs))
+    # Both numbers of a slot are fetched at once, for so many runs that the working arrays stay in the cache.
+    pairs = [table.reshape(-1).view(np.complex64) for table in tables]
+    for begin in range(0, len(runs), _CHUNK):
+        part = runs[begin:begin + _CHUNK].astype(np.int64)
+        byte, products = part & 255, []
+        for depth in range(len(tables)):
+            place = (part & ((1 << 8 * (depth + 1)) - 1)) - byte
+            products.append(place if depth < 2 else (place >> 24) * _FAR + (place & _LOW) * _NEAR)
+        for k in range(8):
+            node = (1 << k) + (byte >> (8 - k))
+            near = node * _NEAR
+            one, left, last = np.zeros(len(part)), np.ones(len(part)), np.full(len(part), 0.5)
+            for depth, product in enumerate(products):
+                slot = product + node if depth < 2 else (
+                    (product + near) >> (_PRODUCT_BITS - SLOT_BITS[depth])) & ((1 << SLOT_BITS[depth]) - 1)
+                found = pairs[depth].take(slot)
+                np.copyto(last, found.real, where=found.real > 0)
+                use = left * found.imag
+                one += use * found.real
+                left -= use
+            one += left * last
+            total[begin:begin + _CHUNK] += np.log10(np.where((byte >> (7 - k)) & 1, one, 1 - one))
     return total
 
 
+def text_scores(offsets: np.ndarray, data: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
+    """log10 probability of each text of a block of at most ``BLOCK_TEXTS``; equal byte runs are scored once."""
+    owner = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
+    tagged = np.sort(byte_runs(offsets, data) << np.uint64(16) | owner)
+    runs = tagged >> np.uint64(16)
+    new = np.ones(len(runs), dtype=bool)
+    new[1:] = runs[1:] != runs[:-1]
+    scores = run_scores(runs[new], tables)
+    return np.bincount((tagged & np.uint64(BLOCK_TEXTS - 1)).astype(np.int64), weights=scores[np.cumsum(new) - 1], minlength=len(offsets) - 1)
+
+
 def _score(shared, unseen: float):
     """Per text its scores over common words, and one row for each other word."""
     def run(batches):
         common, logs, counted, tables = shared.value
         for batch in batches:
             names = pa.StructArray.from_arrays(batch.columns[:3], names=["row", "doc_id", "held_out"])
-            for ids, offsets, data in text_blocks(names, batch.column(3), BLOCK_BYTES):
+            for ids, offsets, data in text_blocks(names, batch.column(3), BLOCK_BYTES, BLOCK_TEXTS):
                 docs = len(ids)
-                owner = np.repeat(np.arange(docs), np.diff(offsets))
-                runs, place = np.unique(byte_runs(offsets, data), return_inverse=True)
-                score = np.bincount(owner, weights=run_scores(runs, tables)[place], minlength=docs)
+                score = text_scores(offsets, data, tables)
                 words, _, firsts = word_hashes(offsets, data)
                 owner = np.repeat(np.arange(docs), np.diff(firsts))
                 at = np.minimum(np.searchsorted(common, words), len(common) - 1)

@@ -73,8 +73,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(ids: pa.Array, texts: pa.Array, max_bytes: int = 2_000_000):
-    """Cut a batch into blocks of whole texts with about ``max_bytes`` each.
+def text_blocks(ids: pa.Array, texts: pa.Array, max_bytes: int = 2_000_000, max_texts: int = 1 << 31):
+    """Cut a batch into blocks of whole texts with about ``max_bytes`` and at most ``max_texts`` each.
 
     Yields (ids, offsets, bytes): the texts' UTF-8 bytes stand one after the
     other, text ``i`` from ``offsets[i]`` to ``offsets[i + 1]``.  Null texts
@@ -87,7 +87,7 @@ def text_blocks(ids: pa.Array, texts: pa.Array, max_bytes: int = 2_000_000):
     at = 0
     while at < n:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, side="right")) - 1)
-        to = min(to, n)
+        to = min(to, n, at + max_texts)
         yield ids.slice(at, to - at), offsets[at:to + 1] - offsets[at], data[offsets[at]:offsets[to]]
         at = to
 
