@@ -189,6 +189,12 @@ def with_table_counts(sources: DataFrame, counts: DataFrame) -> DataFrame:
     return out.withColumn("loaded_rows", F.col("_tc_rows")).drop("_tc_table", "_tc_rows")
 
 
+def table_rows(chunks: DataFrame) -> DataFrame:
+    """Rows per table (``table_name``, ``rows``) from the line ranges loaded into it; an empty range counts as none."""
+    lines = F.greatest(F.col("last_line") - F.col("first_line") + 1, F.lit(0))
+    return chunks.groupBy(F.col("table").alias("table_name")).agg(F.sum(lines).cast("bigint").alias("rows"))
+
+
 def completeness(audited: DataFrame) -> DataFrame:
     """Add the loaded fractions (NULL operand or zero denominator gives NULL)."""
     headerless = F.col("table").isin(HEADERLESS_TABLES)

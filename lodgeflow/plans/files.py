@@ -70,6 +70,13 @@ def source_systems_join(spark: SparkSession, data_dir: str, landing: fo.Landing
     return out.select("source_name", "table", "source_systems")
 
 
+def source_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each loader source's target table now holds."""
+    chunks = read_table(spark, data_dir, "loaded_chunks", ["table", "first_line", "last_line"])
+    counted = fo.with_table_counts(_sources(spark, data_dir), fo.table_rows(chunks))
+    return counted.select("source_name", "table", F.col("loaded_rows").alias("rows"))
+
+
 def audited_sources(spark: SparkSession, data_dir: str, landing: fo.Landing = fo.Landing()) -> DataFrame:
     return fo.audit(_sources(spark, data_dir), _listing(spark, data_dir), landing)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import cleansing as cl
 from lodgeflow.operators import enrich
+from lodgeflow.session import new_run_dir
 from lodgeflow.sources.tables import read_table
 
 
@@ -56,6 +57,15 @@ def membership_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.with_membership_flags(guests).select("Id", "UpdatedUtc", "blacklist", "send_marketing_emails")
 
 
+def name_gender_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the gender of every guest first name that the name register knows as a lookup table, and return it."""
+    known = enrich.first_name_genders(read_table(spark, data_dir, "guests", ["FirstName"]),
+                                      read_table(spark, data_dir, "first_names"))
+    path = f"{new_run_dir(spark, 'name-genders')}/first_names"
+    known.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def customer_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full guest cleansing and enrichment of landed guest records."""
     guests = read_table(spark, data_dir, "guests")
