@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.session import new_run_dir
 
+# Spark removes a statement's shuffle files when it ends instead of when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Writes tables under one fresh folder and drops them when asked."""
@@ -21,9 +24,14 @@ class Scratch:
         self._tables: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the stored table."""
+        """Write ``df`` and return the stored table; nothing needs the shuffle files behind it any more."""
         path = f"{self.root}/{len(self._tables):03d}-{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
+        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_FREE_SHUFFLES, before)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._tables.append((stored, path))
         return stored
