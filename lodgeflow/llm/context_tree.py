@@ -130,15 +130,17 @@ def build_tree(spark: SparkSession, runs: DataFrame, scratch: Scratch) -> list[n
         longer = stored
         level = stored.withColumn("own", _evidence(F.col("zeros"), F.col("ones")))
         level = level.withColumn("split", F.col("own")) if depth == DEPTH else level
-        slots = (level.groupBy(_slot_column(depth, F.col("place")).alias("slot"))
-                 .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "own", "split")])
-                 # No bit is ever certain, so that every text has a finite score.
-                 .selectExpr("slot", f"cast(greatest(least((ones + 0.5D) / (zeros + ones + 1), {1 - RAREST}D), {RAREST}D) as float) as one",
-                             "cast(1 / (1 + exp(least(split - own, 80D))) as float) as stop").toArrow())
+        slots = scratch.save(level.groupBy(_slot_column(depth, F.col("place")).alias("slot"))
+                             .agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "own", "split")])
+                             # No bit is ever certain, so that every text has a finite score.
+                             .selectExpr("slot", f"cast(greatest(least((ones + 0.5D) / (zeros + ones + 1), {1 - RAREST}D), {RAREST}D) as float) as one",
+                                         "cast(1 / (1 + exp(least(split - own, 80D))) as float) as stop"), f"slots-{depth}")
+        found = slots.toArrow()
+        scratch.drop(slots)
         table = np.zeros((1 << SLOT_BITS[depth], 2), np.float32)
-        at = slots.column("slot").to_numpy()
-        table[at, 0] = slots.column("one").to_numpy()
-        table[at, 1] = slots.column("stop").to_numpy() if depth < DEPTH else 1
+        at = found.column("slot").to_numpy()
+        table[at, 0] = found.column("one").to_numpy()
+        table[at, 1] = found.column("stop").to_numpy() if depth < DEPTH else 1
         tables.insert(0, table)
         # log(own / 2 + split / 2), computed from the larger of the two.
         high, low = F.greatest("own", "split"), F.least("own", "split")
