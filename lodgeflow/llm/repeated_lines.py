@@ -5,8 +5,10 @@ line runs: the run of 2n lines at a place is named by the names of the two runs
 n lines in it, so equal runs have equal names, and the suffixes that share a name
 form an interval of the suffix array.  Going back from the longest names to the
 shortest, each place finds the longest run that also starts at an earlier place,
-the depth of its deepest interval with an earlier suffix.  Runs of enough words are
-deleted wherever they come again; the first copy stays.
+the depth of its deepest interval with an earlier suffix.  The earliest suffix of an
+interval takes part in all steps below it, so a run of any length is found whole,
+also if it comes only twice.  Runs of enough words are deleted wherever they come
+again; the first copy stays.
 """
 
 from __future__ import annotations
@@ -60,20 +62,25 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     names = scratch.save(names.drop("name"), "names")
 
     state = names.select("doc", "at", F.lit(0).alias("length"), F.lit(0).cast("long").alias("prefix"))
+    # The first place of each run that was found stays shorter than the run, so it stands here for the next steps.
+    heads = state.limit(0)
     for k in range(levels, -1, -1):
         ahead = names.select("doc", F.col("at").alias("next"), F.col(f"n{k}").alias("more")).where("more is not null")
-        tried = (state.withColumn("next", F.col("at") + F.col("length")).join(ahead, ["doc", "next"], "left")
+        both = state.withColumn("head", F.lit(False)).unionByName(heads.withColumn("head", F.lit(True)))
+        tried = (both.withColumn("next", F.col("at") + F.col("length")).join(ahead, ["doc", "next"], "left")
                  .withColumn("longer", F.when(F.col("more").isNotNull(), F.xxhash64("prefix", "more", "length"))).drop("next", "more"))
         tried = scratch.save(tried, "tried")
-        first = scratch.save(tried.where("longer is not null").groupBy("longer").agg(F.min(F.struct("doc", "at")).alias("first"),
-                                                                                    F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "first")
+        first = scratch.save(tried.where("longer is not null").groupBy("longer")
+                             .agg(F.min(F.struct("doc", "at")).alias("first"), F.first("length").alias("before"), F.count(F.lit(1)).alias("n"))
+                             .where("n > 1").drop("n"), "first")
         later = F.coalesce(F.struct("doc", "at") > F.col("first"), F.lit(False))
         # A name that comes once needs no partner in the join, and neither does a missing one.
-        state = (tried.join(first, "longer", "left")
+        state = (tried.where("not head").join(first.drop("before"), "longer", "left")
                  .select("doc", "at", F.when(later, F.col("length") + (1 << k)).otherwise(F.col("length")).alias("length"),
                          F.when(later, F.col("longer")).otherwise(F.col("prefix")).alias("prefix")))
         state = scratch.save(state, "state")
-        scratch.drop(tried, first)
+        heads = heads.unionByName(first.select("first.doc", "first.at", (F.col("before") + (1 << k)).alias("length"), F.col("longer").alias("prefix")))
+        scratch.drop(tried)
 
     last = names.select("doc", F.col("at").alias("end"), F.col("total").alias("upto"))
     runs = (state.where("length > 0").withColumn("end", F.col("at") + F.col("length") - 1)

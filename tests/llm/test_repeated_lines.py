@@ -37,6 +37,22 @@ def test_matches_search(spark):
     assert got == by_search(rows, 8)
 
 
+def test_two_copies_with_uneven_lines_go_whole(spark):
+    uneven = "\n".join([prose(20, 25), prose(21, 3), prose(22, 25)])
+    short = "\n".join(prose(30 + i, 3 + i % 2) for i in range(15))
+    rows = [(1, uneven), (2, "a new start\n" + uneven), (3, short), (4, short + "\na new end")]
+    got = {r["doc_id"]: r["text"] for r in delete_repeated_runs(spark, documents(spark, rows)).collect()}
+    assert got == {1: uneven, 2: "a new start", 3: short, 4: "a new end"}
+
+
+def test_uneven_lines_match_search(spark):
+    rng, pool = random.Random(5), [prose(i, 1 + 3 * i % 11) for i in range(30)]
+    rows = [(i, "\n".join(rng.choices(pool, k=rng.randrange(1, 30)))) for i in range(20)]
+    rows += [(50 + i, "\n".join(rows[i][1].split("\n")[i % 3:] + rng.choices(pool, k=4))) for i in range(12)]
+    got = {r["doc_id"]: (r["text"], r["deleted_lines"]) for r in delete_repeated_runs(spark, documents(spark, rows)).collect()}
+    assert got == by_search(rows, 30)
+
+
 def test_odd_rows_and_columns_stay(spark):
     passage = prose(9, 60)
     docs = documents(spark, [*ODD, (1, "Start.\n" + passage), (2, passage + "\nother end"), (3, prose(4, 60))])
