@@ -31,23 +31,25 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
 
     Documents are in order of their ids; a run is deleted if it has at least
     ``min_words`` words and also starts at an earlier place, in this or another
-    document.  Lines without a word belong to no run and end one.  Documents
+    document.  Lines without a word neither count nor end a run; between deleted
+    lines they go too.  Documents
     without such runs, null texts and rows without an id are not returned; rows
     that repeat an id count as one document, the one with the smallest text.
     """
     scratch = Scratch(spark, "repeated-lines")
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    listed = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(x).alias("name"), F.size(split_words(x)).alias("words")))
-    lines = (texts.select("doc", F.xxhash64("text").alias("copy"), F.posexplode(listed).alias("at", "line"))
-             .select("doc", "copy", "at", "line.name", "line.words").where("words > 0"))
+    listed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(F.xxhash64(x).alias("name"), F.size(split_words(x)).alias("words"), i.alias("line")))
+    # ``at`` numbers the lines that have a word, ``line`` all lines.
+    lines = (texts.select("doc", F.xxhash64("text").alias("copy"), F.posexplode(F.filter(listed, lambda x: x["words"] > 0)).alias("at", "x"))
+             .select("doc", "copy", "at", "x.*"))
     lines = scratch.save(lines, "lines")
     copies = lines.groupBy("doc").agg(F.min("copy").alias("copy"), F.max("copy").alias("other")).where("copy <> other")
     lines = lines.join(broadcast_if_small(copies.select("doc", F.col("copy").alias("own"))), "doc", "left").where("own is null or own = copy")
-    lines = lines.select("doc", "at", "name", "words")
+    lines = lines.select("doc", "at", "name", "words", "line")
     again = scratch.save(lines.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("end"))
                          .where("first <> end").select("name"), "repeated")
-    lines = scratch.save(lines.join(again, "name").dropDuplicates(["doc", "at"]).select("doc", "at", "name", "words"), "candidates")
+    lines = scratch.save(lines.join(again, "name").dropDuplicates(["doc", "at"]).select("doc", "at", "name", "words", "line"), "candidates")
 
     longest = lines.groupBy("doc").count().agg(F.max("count")).first()[0] or 0
     order = Window.partitionBy("doc").orderBy("at")
@@ -82,13 +84,13 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         heads = heads.unionByName(first.select("first.doc", "first.at", (F.col("before") + (1 << k)).alias("length"), F.col("longer").alias("prefix")))
         scratch.drop(tried)
 
-    last = names.select("doc", F.col("at").alias("end"), F.col("total").alias("upto"))
+    last = names.select("doc", F.col("at").alias("end"), F.col("total").alias("upto"), F.col("line").alias("last"))
     runs = (state.where("length > 0").withColumn("end", F.col("at") + F.col("length") - 1)
-            .join(names.select("doc", "at", "words", "total"), ["doc", "at"]).join(last, ["doc", "end"])
+            .join(names.select("doc", "at", "words", "total", F.col("line").alias("first")), ["doc", "at"]).join(last, ["doc", "end"])
             .where(F.col("upto") - F.col("total") + F.col("words") >= min_words))
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (runs.withColumn("new", F.when(F.col("at") <= F.coalesce(reach, F.lit(-1)) + 1, 0).otherwise(1))
-            .withColumn("island", F.sum("new").over(order)).groupBy("doc", "island").agg(F.min("at").alias("first"), F.max("end").alias("last"))
+            .withColumn("island", F.sum("new").over(order)).groupBy("doc", "island").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .groupBy(F.col("doc").alias("doc_id")).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 

@@ -9,7 +9,10 @@ from tests.llm.rows import ODD, documents, prose
 
 
 def by_search(rows: list[tuple], min_words: int) -> dict:
-    texts = sorted((i, t.split("\n")) for i, t in rows)
+    """Runs are sought among the lines with a word; blank lines between two deleted neighbours go too."""
+    whole = {i: t.split("\n") for i, t in rows}
+    filled = {i: [k for k, x in enumerate(lines) if x.split()] for i, lines in whole.items()}
+    texts = sorted((i, [whole[i][k] for k in places]) for i, places in filled.items())
     places = [(d, i) for d, (_, lines) in enumerate(texts) for i in range(len(lines))]
     out = {}
     for d, (doc, lines) in enumerate(texts):
@@ -20,12 +23,14 @@ def by_search(rows: list[tuple], min_words: int) -> dict:
                 if (e, j) >= (d, i):
                     break
                 n, other = 0, texts[e][1]
-                while i + n < len(lines) and j + n < len(other) and lines[i + n] == other[j + n] and lines[i + n].split():
+                while i + n < len(lines) and j + n < len(other) and lines[i + n] == other[j + n]:
                     n += 1
                 best = max(best, n)
             if sum(len(x.split()) for x in lines[i:i + best]) >= min_words:
                 gone.update(range(i, i + best))
-        out[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
+        at = filled[doc]
+        lost = {k for i in gone for k in range(at[i], at[i + 1] if i + 1 in gone else at[i] + 1)}
+        out[doc] = "\n".join(x for k, x in enumerate(whole[doc]) if k not in lost), len(lost)
     return out
 
 
@@ -45,6 +50,13 @@ def test_two_copies_with_uneven_lines_go_whole(spark):
     assert got == {1: uneven, 2: "a new start", 3: short, 4: "a new end"}
 
 
+def test_blank_lines_do_not_end_a_run(spark):
+    parts = [prose(60 + i, 20) for i in range(3)]
+    rows = [(1, "\n\n".join(parts)), (2, "a new start\n\n" + "\n \n\n".join(parts) + "\n\na new end")]
+    got = {r["doc_id"]: (r["text"], r["deleted_lines"]) for r in delete_repeated_runs(spark, documents(spark, rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("a new start\n\n\na new end", 7)}
+
+
 def test_uneven_lines_match_search(spark):
     rng, pool = random.Random(5), [prose(i, 1 + 3 * i % 11) for i in range(30)]
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randrange(1, 30)))) for i in range(20)]
