@@ -1,15 +1,15 @@
 """Find benchmark questions in texts, also with other numbers, names or units.
 
-Words are canonicalised: numbers, names (words with capitals) and units become
-typed placeholders.  Windows of canonical words are hashed and joined between
-texts and benchmark items.  A text that shares enough windows with an item on one
-diagonal is compared again word by word: each number or name of the item must
+Words are canonicalised: each number, name (words with capitals) and unit becomes
+one typed placeholder, however many words it has.  Windows of canonical words are
+hashed and joined between texts and benchmark items.  A text that shares enough
+windows with an item on neighbouring diagonals is compared again word by word: each number or name of the item must
 stand for one and the same value throughout, else the match is a coincidence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.arrays import bind, window_hashes
@@ -21,6 +21,8 @@ WINDOW = 8
 # A window must hold so many words that are no placeholder, and an item so many windows in a row.
 MIN_LITERAL = 4
 MIN_WINDOWS = 3
+# Shared windows count together if their diagonals are at most so many tokens apart.
+MAX_SHIFT = 4
 MAX_BROADCAST_WINDOWS = 1_000_000
 NUMBER, NAME, UNIT = "0", "Name", "Unit"
 UNITS = ["cm", "day", "days", "dollars", "euros", "feet", "g", "grams", "hour", "hours", "inches", "kg", "km", "l",
@@ -31,11 +33,33 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), PARTING), "")
 
 
-def canonical(words: Column) -> Column:
+def _kinds(words: Column) -> Column:
     return F.transform(words, lambda w: F.when(F.translate(w, "0123456789", "") == "", NUMBER)
                        .when(F.lower(w) != w, NAME).when(w.isin(UNITS), UNIT).otherwise(w))
 
 
+def _begins(kinds: Column, kind: Column, i: Column) -> Column:
+    """Whether word ``i`` begins a token: number words in a row are one token, and so are name words."""
+    return ~kind.isin(NUMBER, NAME) | ~kind.eqNullSafe(F.get(kinds, i - 1))
+
+
+def canonical(words: Column) -> Column:
+    """Tokens of a text: plain words, and one placeholder for each number, name or unit, however many words it has."""
+    return bind(_kinds(words), lambda kinds: F.filter(kinds, lambda k, i: _begins(kinds, k, i)))
+
+
+def _valued(words: Column) -> Column:
+    """The tokens of :func:`canonical` with their first word's place and all their words."""
+    def tokens(words: Column) -> Column:
+        placed = bind(_kinds(words), lambda kinds: F.array_compact(F.transform(
+            kinds, lambda k, i: F.when(_begins(kinds, k, i), F.struct(k.alias("kind"), i.alias("first"))))))
+        return bind(placed, lambda found: F.transform(found, lambda t, i: F.struct(
+            t["kind"].alias("kind"), t["first"].alias("first"),
+            F.slice(words, t["first"] + 1, F.coalesce(F.get(found, i + 1)["first"], F.size(words)) - t["first"]).alias("value"))))
+
+    return bind(words, tokens)
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
     """Hash and place of each window of each item that has enough plain words."""
     literal = F.transform("plain", lambda w, i: F.struct(i.alias("place"), F.size(F.filter(
@@ -64,19 +88,30 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     places = texts.select("doc_id", F.posexplode(window_hashes(canonical(words_of(F.col("text"))), WINDOW)).alias("at", "window"))
     shared = (places.join(broadcast_if_small(windows, MAX_BROADCAST_WINDOWS), "window")
               .groupBy("doc_id", "item_id", "length", (F.col("at") - F.col("place")).alias("start"))
-              .agg(F.count_distinct("place").alias("windows"))
-              .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), F.col("length") - WINDOW + 1)))
+              .agg(F.collect_set("place").alias("places")))
+    # Words put in or left out move the rest of an item to a neighbouring diagonal.
+    near = Window.partitionBy("doc_id", "item_id").orderBy("start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    votes = F.flatten(F.collect_list(F.transform("places", lambda p: F.struct(p.alias("place"), F.col("start").alias("start")))).over(near))
+    shared = (shared.withColumn("votes", F.array_sort(votes)).withColumn("windows", F.size(F.array_distinct("votes.place")))
+              .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), F.col("length") - WINDOW + 1)).drop("places"))
     matches = scratch.save(shared, "matches")
 
     # Only matched texts are read again, to compare the values behind the placeholders.
     found = texts.join(broadcast_if_small(matches.select("doc_id").distinct(), MAX_BROADCAST_WINDOWS), "doc_id", "left_semi")
-    both = (found.distinct().select("doc_id", words_of(F.col("text")).alias("doc_words"))
-            .join(matches, "doc_id").join(broadcast_if_small(items.select("item_id", "item_words", "plain")), "item_id"))
-    slots = F.transform("item_words", lambda w, i: F.struct(w.alias("item"), F.get("doc_words", F.col("start") + i).alias("doc"),
-                                                          F.get("plain", i).alias("kind")))
-    aligned = F.filter(slots, lambda s: s["kind"].isin(NUMBER, NAME) & s["doc"].isNotNull()
-                       & (F.get(canonical(F.array(s["doc"])), F.lit(0)) == s["kind"]))
-    checked = both.select("doc_id", "item_id", "start", "windows", "length", aligned.alias("slots"))
+    both = (found.distinct().select("doc_id", _valued(words_of(F.col("text"))).alias("doc_tokens"))
+            .join(matches, "doc_id").join(broadcast_if_small(items.select("item_id", _valued(F.col("item_words")).alias("item_tokens"))), "item_id"))
+
+    def slot(token: Column, i: Column) -> Column:
+        # A token lies on the diagonal of the last shared window that begins at it or before it.
+        vote = F.coalesce(F.get(F.filter("votes", lambda v: v["place"] <= i), F.size(F.filter("votes", lambda v: v["place"] <= i)) - 1), F.get("votes", F.lit(0)))
+        return F.struct(token.alias("item"), F.get("doc_tokens", i + vote["start"]).alias("doc"), ((i == 0) | (i == F.size("item_tokens") - 1)).alias("edge"))
+
+    # At an item's ends the text's token may also hold words from around the item.
+    aligned = F.filter(F.transform("item_tokens", slot), lambda s: s["item"]["kind"].isin(NUMBER, NAME) & (s["doc"]["kind"] == s["item"]["kind"])
+                       & ~(s["edge"] & (F.size(s["doc"]["value"]) > F.size(s["item"]["value"]))))
+    slots = F.transform(aligned, lambda s: F.struct(s["item"]["value"].alias("item"), s["doc"]["value"].alias("doc")))
+    checked = both.select("doc_id", "item_id", F.coalesce(F.get("doc_tokens", F.col("start"))["first"], F.col("start")).alias("start"),
+                          "windows", "length", slots.alias("slots"))
     values = F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
     pairs = F.size(F.array_distinct("slots"))
     return (checked.where(pairs <= values + F.floor(values / 4))

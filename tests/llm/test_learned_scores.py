@@ -106,3 +106,13 @@ def test_benchmark_items_with_other_values(spark):
     assert {(r["doc_id"], r["item_id"]) for r in got} >= {(1, 1), (2, 1), (5, 2)}
     assert not {r["doc_id"] for r in got} & {3, 901, 902, 903, 904, 905, None}
     assert {r["doc_id"]: r["start"] for r in got}[1] == 50
+
+
+def test_items_with_values_of_other_lengths_are_found(spark):
+    # Made-up questions.
+    asked = "{0} has {1} apples and pays {2} coins for each box while {0} sells {1} pears at {2} coins, so what is left"
+    river = "the slow river turns east below the ancient stone{} bridge before it reaches the wide northern harbour town"
+    benchmark = spark.createDataFrame([(1, asked.format("Tom", "40", "3")), (2, river.format(""))], "item_id long, text string")
+    rows = [(1, "we read that " + asked.format("Mary Ann", "1,250", "3.50") + " again"), (2, river.format(" and mossy")), (3, prose(5, 80))]
+    got = benchmark_leaks(spark, documents(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (2, 2)}
