@@ -60,13 +60,24 @@ def _valued(words: Column) -> Column:
     return bind(words, tokens)
 
 
+def _lower(words: Column) -> Column:
+    return F.transform(words, lambda w: F.lower(w))
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
-    """Hash and place of each window of each item that has enough plain words."""
-    literal = F.transform("plain", lambda w, i: F.struct(i.alias("place"), F.size(F.filter(
-        F.slice("plain", i + 1, WINDOW), lambda x: ~x.isin(NUMBER, NAME, UNIT))).alias("literal")))
-    hashes = items.select("item_id", F.size("plain").alias("length"), F.posexplode(window_hashes(F.col("plain"), WINDOW)).alias("place", "window"))
-    counts = items.select("item_id", F.explode(literal).alias("x")).select("item_id", "x.*").where(F.col("literal") >= MIN_LITERAL)
-    return hashes.join(counts.select("item_id", "place").distinct(), ["item_id", "place"])
+    """Hash and place of each window with enough plain words, in both forms, and ``usable``, their number.
+
+    Items with few such windows also get the hash of their first words (form 1 + number of words).
+    """
+    forms = items.select("item_id", "item_words", F.posexplode(F.array(canonical(F.col("item_words")), canonical(_lower(F.col("item_words"))))).alias("form", "plain"))
+    hashes = F.transform(window_hashes(F.col("plain"), WINDOW), lambda h, i: F.struct(i.alias("place"), h.alias("window")))
+    good = F.filter(hashes, lambda x: F.size(F.filter(F.slice("plain", x["place"] + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT))) >= MIN_LITERAL)
+    forms = forms.withColumn("good", good).withColumn("usable", F.size("good"))
+    size = F.least(F.size("item_words"), F.lit(WINDOW))
+    first = F.coalesce(*[F.when(size == n, F.get(window_hashes(_lower(F.col("item_words")), n), F.lit(0))) for n in range(1, WINDOW + 1)])
+    whole = forms.where((F.col("form") == 0) & (F.col("usable") < MIN_WINDOWS) & (size > 0)).select(
+        "item_id", (size + 1).alias("form"), F.lit(1).alias("usable"), F.lit(0).alias("place"), first.alias("window"))
+    return forms.select("item_id", "form", "usable", F.explode("good").alias("x")).select("item_id", "form", "usable", "x.*").unionByName(whole)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -76,30 +87,42 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     Returns ``doc_id``, ``item_id``, ``start`` (word of the text where the item
     would begin), ``windows`` (shared windows) and ``covered`` (their share of the
     item's).  Repeated rows give one result.  Null and empty texts, rows without
-    an id and items with fewer than ``WINDOW`` words match nothing.
+    an id and items without a word match nothing.  An item with few windows is
+    also found as a whole, in any case of letters; it counts as one window then.
     """
     scratch = Scratch(spark, "benchmark-leaks")
     items = (benchmark.where(F.col(item_col).isNotNull())
              .select(F.col(item_col).cast("long").alias("item_id"), words_of(F.col(item_text_col).cast("string")).alias("item_words"))
-             .distinct().withColumn("plain", canonical(F.col("item_words"))))
+             .distinct())
     windows = scratch.save(_item_windows(items), "item-windows")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"),
                                                         F.col(text_col).cast("string").alias("text"))
-    places = texts.select("doc_id", F.posexplode(window_hashes(canonical(words_of(F.col("text"))), WINDOW)).alias("at", "window"))
-    shared = (places.join(broadcast_if_small(windows, MAX_BROADCAST_WINDOWS), "window")
-              .groupBy("doc_id", "item_id", "length", (F.col("at") - F.col("place")).alias("start"))
-              .agg(F.collect_set("place").alias("places")))
+    widths = sorted(row["form"] - 1 for row in windows.where("form > 1").select("form").distinct().collect())
+
+    def forms(words: Column) -> Column:
+        kinds = [(0, window_hashes(canonical(words), WINDOW)), (1, window_hashes(canonical(_lower(words)), WINDOW)),
+                 *[(n + 1, window_hashes(_lower(words), n)) for n in widths]]
+        return F.array(*[F.struct(F.lit(form).alias("form"), hashes.alias("hashes")) for form, hashes in kinds])
+
+    places = (texts.select("doc_id", F.explode(bind(words_of(F.col("text")), forms)).alias("x"))
+              .select("doc_id", "x.form", F.posexplode("x.hashes").alias("at", "window")))
+    hits = scratch.save(places.join(broadcast_if_small(windows, MAX_BROADCAST_WINDOWS), ["form", "window"])
+                        .groupBy("doc_id", "item_id", "form", "usable", (F.col("at") - F.col("place")).alias("start"))
+                        .agg(F.collect_set("place").alias("places")), "hits")
     # Words put in or left out move the rest of an item to a neighbouring diagonal.
-    near = Window.partitionBy("doc_id", "item_id").orderBy("start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    near = Window.partitionBy("doc_id", "item_id", "form").orderBy("start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
     votes = F.flatten(F.collect_list(F.transform("places", lambda p: F.struct(p.alias("place"), F.col("start").alias("start")))).over(near))
-    shared = (shared.withColumn("votes", F.array_sort(votes)).withColumn("windows", F.size(F.array_distinct("votes.place")))
-              .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), F.col("length") - WINDOW + 1)).drop("places"))
+    shared = (hits.where("form < 2").withColumn("votes", F.array_sort(votes)).withColumn("windows", F.size(F.array_distinct("votes.place")))
+              .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), F.col("usable"))).drop("places"))
     matches = scratch.save(shared, "matches")
 
     # Only matched texts are read again, to compare the values behind the placeholders.
     found = texts.join(broadcast_if_small(matches.select("doc_id").distinct(), MAX_BROADCAST_WINDOWS), "doc_id", "left_semi")
-    both = (found.distinct().select("doc_id", _valued(words_of(F.col("text"))).alias("doc_tokens"))
-            .join(matches, "doc_id").join(broadcast_if_small(items.select("item_id", _valued(F.col("item_words")).alias("item_tokens"))), "item_id"))
+    both = (found.distinct().select("doc_id", words_of(F.col("text")).alias("words"))
+            .select("doc_id", F.posexplode(F.array(_valued(F.col("words")), _valued(_lower(F.col("words"))))).alias("form", "doc_tokens"))
+            .join(matches, ["doc_id", "form"])
+            .join(broadcast_if_small(items.select("item_id", F.posexplode(F.array(
+                _valued(F.col("item_words")), _valued(_lower(F.col("item_words"))))).alias("form", "item_tokens"))), ["item_id", "form"]))
 
     def slot(token: Column, i: Column) -> Column:
         # A token lies on the diagonal of the last shared window that begins at it or before it.
@@ -111,10 +134,20 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
                        & ~(s["edge"] & (F.size(s["doc"]["value"]) > F.size(s["item"]["value"]))))
     slots = F.transform(aligned, lambda s: F.struct(s["item"]["value"].alias("item"), s["doc"]["value"].alias("doc")))
     checked = both.select("doc_id", "item_id", F.coalesce(F.get("doc_tokens", F.col("start"))["first"], F.col("start")).alias("start"),
-                          "windows", "length", slots.alias("slots"))
+                          "form", "windows", "usable", F.size("item_tokens").alias("length"), slots.alias("slots"))
     values = F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
     pairs = F.size(F.array_distinct("slots"))
-    return (checked.where(pairs <= values + F.floor(values / 4))
-            .groupBy("doc_id", "item_id").agg(F.max(F.struct("windows", -F.col("start"), "length")).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best.col2")).alias("start"), "best.windows",
-                    (F.col("best.windows") / (F.col("best.length") - WINDOW + 1)).alias("covered")))
+    # Where the names showed a coincidence, the lower-cased form, which compares none, must not bring it back.
+    checked = checked.withColumn("same", pairs <= values + F.floor(values / 4))
+    wrong = F.collect_list(F.when((F.col("form") == 0) & ~F.col("same"), F.col("start"))).over(Window.partitionBy("doc_id", "item_id"))
+    checked = checked.withColumn("wrong", wrong).where(F.col("same") & (
+        (F.col("form") == 0) | ~F.exists("wrong", lambda at: F.abs(at - F.col("start")) <= F.col("length"))))
+    leaks = checked.select("doc_id", "item_id", "start", "windows", (F.col("windows") / F.col("usable")).alias("covered"))
+    if widths:
+        begun = hits.where("form > 1").select("doc_id", "item_id", "start")
+        read = texts.join(begun.select("doc_id").distinct(), "doc_id", "left_semi").distinct().select("doc_id", _lower(words_of(F.col("text"))).alias("words"))
+        whole = (read.join(begun, "doc_id").join(broadcast_if_small(items.select("item_id", _lower(F.col("item_words")).alias("item"))), "item_id")
+                 .where(F.slice("words", F.col("start") + 1, F.size("item")) == F.col("item")))
+        leaks = leaks.unionByName(whole.select("doc_id", "item_id", "start", F.lit(1).alias("windows"), F.lit(1.0).alias("covered")))
+    return (leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("covered", "windows", (-F.col("start")).alias("back"))).alias("best"))
+            .select("doc_id", "item_id", (-F.col("best.back")).alias("start"), "best.windows", "best.covered"))

@@ -116,3 +116,13 @@ def test_items_with_values_of_other_lengths_are_found(spark):
     rows = [(1, "we read that " + asked.format("Mary Ann", "1,250", "3.50") + " again"), (2, river.format(" and mossy")), (3, prose(5, 80))]
     got = benchmark_leaks(spark, documents(spark, rows), benchmark).collect()
     assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (2, 2)}
+
+
+def test_short_items_and_other_letter_cases_are_found(spark):
+    # Made-up questions.
+    short, dense = "What is the capital of Australia?", "Add 3 kg, 4 km, Tom, 5 cm, Ann, 6 mm, Bob and 7 days"
+    long = "Anna walks from the old mill to the harbour and then back along the river before Ben closes the gate"
+    benchmark = spark.createDataFrame([(1, short), (2, dense), (3, long)], "item_id long, text string")
+    rows = [(1, "so " + short), (2, "now " + dense + " more"), (3, "INTRO. " + long.upper()), (4, "what is the capital of austria"), (5, short.upper())]
+    got = benchmark_leaks(spark, documents(spark, rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(1, 1), (2, 2), (3, 3), (5, 1)}
