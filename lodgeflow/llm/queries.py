@@ -11,9 +11,11 @@ from lodgeflow.llm.curve_packing import pack_along_curve
 from lodgeflow.llm.decontamination import benchmark_leaks
 from lodgeflow.llm.license_scan import scan_licenses
 from lodgeflow.llm.near_duplicates import near_duplicate_groups
+from lodgeflow.llm.periodic_runs import longest_lasting, periodic_runs
 from lodgeflow.llm.quality_outliers import judge_quality
 from lodgeflow.llm.repeated_lines import delete_repeated_runs
 from lodgeflow.llm.toxic_spans import fit_toxicity, toxicity_scores
+from lodgeflow.llm.trie_bpe import encode_texts
 from lodgeflow.llm.url_filter import judge_urls
 from lodgeflow.sources.tables import read_table
 
@@ -80,3 +82,21 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Text of every document after deleting line runs that an earlier document has."""
     cleaned = delete_repeated_runs(spark, read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "text", "deleted_lines")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per text: number of periodic runs, the one that repeats most often, and checksums of runs and shortened text."""
+    found = periodic_runs(docs).withColumn("best", longest_lasting(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level tokens of every document, and checksums of its ids and of the text decoded from them."""
+    coded = encode_texts(read_table(spark, folder, "documents"), with_decoded=True)
+    return coded.select("doc_id", F.expr("length(token_ids) div 4").alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
