@@ -24,6 +24,9 @@ MIN_WINDOWS = 3
 # Shared windows count together if their diagonals are at most so many tokens apart.
 MAX_SHIFT = 4
 MAX_BROADCAST_WINDOWS = 1_000_000
+MAX_BROADCAST_MATCHES = 100_000
+# Shorter items, such as a bare "Yes", say nothing about where a text comes from.
+MIN_ITEM_WORDS = 4
 NUMBER, NAME, UNIT = "0", "Name", "Unit"
 UNITS = ["cm", "day", "days", "dollars", "euros", "feet", "g", "grams", "hour", "hours", "inches", "kg", "km", "l",
          "liters", "m", "metres", "meters", "miles", "minutes", "mm", "months", "pounds", "seconds", "weeks", "years"]
@@ -87,13 +90,14 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     Returns ``doc_id``, ``item_id``, ``start`` (word of the text where the item
     would begin), ``windows`` (shared windows) and ``covered`` (their share of the
     item's).  Repeated rows give one result.  Null and empty texts, rows without
-    an id and items without a word match nothing.  An item with few windows is
+    an id and items of fewer than ``MIN_ITEM_WORDS`` words match nothing.  Texts
+    of any length are searched whole; an empty table on either side gives no rows.  An item with few windows is
     also found as a whole, in any case of letters; it counts as one window then.
     """
     scratch = Scratch(spark, "benchmark-leaks")
     items = (benchmark.where(F.col(item_col).isNotNull())
              .select(F.col(item_col).cast("long").alias("item_id"), words_of(F.col(item_text_col).cast("string")).alias("item_words"))
-             .distinct())
+             .where(F.size("item_words") >= MIN_ITEM_WORDS).distinct())
     windows = scratch.save(_item_windows(items), "item-windows")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"),
                                                         F.col(text_col).cast("string").alias("text"))
@@ -116,11 +120,12 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
               .where(F.col("windows") >= F.least(F.lit(MIN_WINDOWS), F.col("usable"))).drop("places"))
     matches = scratch.save(shared, "matches")
 
-    # Only matched texts are read again, to compare the values behind the placeholders.
+    # Only matched texts are read again, to compare the values behind the placeholders.  They meet their matches as
+    # plain text; words are told apart after that, in the form that matched.
     found = texts.join(broadcast_if_small(matches.select("doc_id").distinct(), MAX_BROADCAST_WINDOWS), "doc_id", "left_semi")
-    both = (found.distinct().select("doc_id", words_of(F.col("text")).alias("words"))
-            .select("doc_id", F.posexplode(F.array(_valued(F.col("words")), _valued(_lower(F.col("words"))))).alias("form", "doc_tokens"))
-            .join(matches, ["doc_id", "form"])
+    met = found.join(broadcast_if_small(matches, MAX_BROADCAST_MATCHES), "doc_id")
+    words = bind(words_of(F.col("text")), lambda w: F.when(F.col("form") == 0, w).otherwise(_lower(w)))
+    both = (met.select("doc_id", "item_id", "form", "start", "usable", "votes", "windows", F.explode(F.array(_valued(words))).alias("doc_tokens"))
             .join(broadcast_if_small(items.select("item_id", F.posexplode(F.array(
                 _valued(F.col("item_words")), _valued(_lower(F.col("item_words"))))).alias("form", "item_tokens"))), ["item_id", "form"]))
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.components import connected_components
+from lodgeflow.llm.row_ids import with_own_ids
 from lodgeflow.llm.scratch import Scratch
 from lodgeflow.llm.words import mix, text_blocks, word_hashes
 from lodgeflow.operators.skew import broadcast_if_small
@@ -142,9 +143,25 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     (the smallest id reachable over links, the document itself included) and
     ``kept`` (the document is its component's smallest).  Null, empty and blank
     texts have an empty set and are linked with nothing.  Repeated rows are
-    returned as often as they come and share a component.  A row without an id
-    is compared with nothing and kept.  Other columns of ``docs`` are ignored.
+    returned as often as they come and share a component; rows with one id and
+    different texts are compared by themselves.  A row without an id is compared
+    with nothing and kept.  An empty table gives an empty one.  Texts of any
+    length are compared whole.  Other columns of ``docs`` are ignored.
     """
+    rows, key = with_own_ids(spark, docs, id_col)
+    groups = _groups_by_id(spark, rows, key, text_col, percent)
+    if key == id_col:
+        return groups
+    # Rows are numbered in order of their ids, so a component's first row has its smallest id.
+    ids = rows.select(F.col(key).alias("doc_id"), F.col(id_col).cast("long").alias("id"))
+    named = groups.where("doc_id is not null").join(ids, "doc_id").drop("doc_id").join(
+        ids.select(F.col("doc_id").alias("component_id"), F.col("id").alias("smallest")), "component_id")
+    return named.select(F.col("id").alias("doc_id"), "n_shingles", F.col("smallest").alias("component_id"),
+                        (F.col("id") == F.col("smallest")).alias("kept")).unionByName(groups.where("doc_id is null"))
+
+
+def _groups_by_id(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
+    """The groups of a table in which no id repeats."""
     scratch = Scratch(spark, "near-duplicates")
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = scratch.save(source.mapInArrow(_sketches, _SKETCH), "sketches")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.arrays import bind
+from lodgeflow.llm.row_ids import with_own_ids
 from lodgeflow.llm.scratch import Scratch
 from lodgeflow.llm.words import split_words
 from lodgeflow.operators.skew import broadcast_if_small
@@ -33,23 +34,19 @@ def repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     ``min_words`` words and also starts at an earlier place, in this or another
     document.  Lines without a word neither count nor end a run; between deleted
     lines they go too.  Documents
-    without such runs, null texts and rows without an id are not returned; rows
-    that repeat an id count as one document, the one with the smallest text.
+    without such runs, null texts and rows without an id are not returned.  No
+    id may repeat (:func:`delete_repeated_runs` sees to that).
     """
     scratch = Scratch(spark, "repeated-lines")
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     listed = F.transform(F.split("text", "\n"), lambda x, i: F.struct(F.xxhash64(x).alias("name"), F.size(split_words(x)).alias("words"), i.alias("line")))
     # ``at`` numbers the lines that have a word, ``line`` all lines.
-    lines = (texts.select("doc", F.xxhash64("text").alias("copy"), F.posexplode(F.filter(listed, lambda x: x["words"] > 0)).alias("at", "x"))
-             .select("doc", "copy", "at", "x.*"))
-    lines = scratch.save(lines, "lines")
-    copies = lines.groupBy("doc").agg(F.min("copy").alias("copy"), F.max("copy").alias("other")).where("copy <> other")
-    lines = lines.join(broadcast_if_small(copies.select("doc", F.col("copy").alias("own"))), "doc", "left").where("own is null or own = copy")
-    lines = lines.select("doc", "at", "name", "words", "line")
+    lines = scratch.save(texts.select("doc", F.posexplode(F.filter(listed, lambda x: x["words"] > 0)).alias("at", "x"))
+                         .select("doc", "at", "x.*"), "lines")
     again = scratch.save(lines.groupBy("name").agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("end"))
                          .where("first <> end").select("name"), "repeated")
-    lines = scratch.save(lines.join(again, "name").dropDuplicates(["doc", "at"]).select("doc", "at", "name", "words", "line"), "candidates")
+    lines = scratch.save(lines.join(again, "name").select("doc", "at", "name", "words", "line"), "candidates")
 
     longest = lines.groupBy("doc").count().agg(F.max("count")).first()[0] or 0
     order = Window.partitionBy("doc").orderBy("at")
@@ -99,13 +96,18 @@ def delete_repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "do
     """``docs`` without repeated line runs, and ``deleted_lines``: how many lines each text lost.
 
     All columns and rows stay, in their order of columns; a text whose lines all
-    go becomes ''.
+    go becomes ''.  Rows that repeat an id are documents of their own, one after
+    the other.  A null text and a row without an id stay as they are; an empty
+    table gives an empty one; texts of any length are searched whole.  A column
+    ``deleted_lines`` of ``docs`` is replaced.
     """
-    runs = repeated_runs(spark, docs, id_col, text_col, min_words)
+    columns = [c for c in docs.columns if c != "deleted_lines"]
+    docs, key = with_own_ids(spark, docs, id_col)
+    runs = repeated_runs(spark, docs, key, text_col, min_words)
     runs = Scratch(spark, "repeated-runs").save(runs.select(F.col("doc_id").alias("_run_doc"), F.col("runs").alias("_runs")), "runs")
-    joined = docs.join(broadcast_if_small(runs, MAX_BROADCAST_DOCS), F.col(id_col).cast("long") == F.col("_run_doc"), "left")
+    joined = docs.join(broadcast_if_small(runs, MAX_BROADCAST_DOCS), F.col(key).cast("long") == F.col("_run_doc"), "left")
     kept = bind(F.col("_runs"), lambda runs: F.filter(
         F.split(F.col(text_col), "\n"), lambda line, i: ~F.exists(runs, lambda r: (i >= r["first"]) & (i <= r["last"]))))
     text = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     lost = F.coalesce(F.aggregate("_runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1), F.lit(0))
-    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns], lost.alias("deleted_lines"))
+    return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in columns], lost.alias("deleted_lines"))

@@ -12,11 +12,14 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lodgeflow.llm.words import process_memory
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_500_000
+# Words in each of the two halves of a process's memory.
+REMEMBERED_WORDS = 400_000
+LEARNED_BYTES = 3_000_000
 
 
 def default_tokenizer() -> str:
@@ -27,8 +30,9 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space.
 
-    ``add_special_tokens`` is off, as is any truncation.  The memory of words
-    is emptied when it holds ``REMEMBERED_WORDS``; results do not depend on it.
+    ``add_special_tokens`` is off, as is any truncation.  When the memory of
+    words is full, it becomes the older half, and the half before it goes; words
+    that come again move on, so frequent ones stay.  Results do not depend on it.
     """
 
     def __init__(self, path: str):
@@ -37,6 +41,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         marks = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
                  if t.special and not (t.single_word or t.lstrip or t.rstrip)]
         self.mark = marks[0] if marks else None
@@ -56,6 +61,11 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words, each put together from its core and a closing mark."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.older, self.known = self.known, {}
+        again = self.older.keys() & words
+        self.known.update((word, self.older[word]) for word in again)
+        words = [word for word in words if word not in again] if again else words
         cores = {}
         for word in words:
             tail = word[-1:] if word[-1:] in self.tails and word[-2:-1].isalpha() else b""
@@ -98,11 +108,8 @@ class WordEncoder:
         try:
             ids = b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            self._learn(new)
-            ids = b"".join([known[w] for w in words])
+            self._learn(list(dict.fromkeys(words)))
+            ids = b"".join([self.known[w] for w in words])
         if end_id is not None:
             ids += int(end_id).to_bytes(4, "little")
         return np.frombuffer(ids, dtype=np.uint32)
@@ -110,19 +117,22 @@ class WordEncoder:
     def encode_all(self, texts: pa.Array, end_id: int | None = None) -> list[np.ndarray]:
         """Encode a column of texts; a null text counts as empty.
 
-        New words of some thousand texts are learned in one call.
+        New words of some megabytes of text are learned in one call.
         """
-        raw = texts.fill_null("").cast(pa.binary()).to_pylist()
-        out = []
-        for at in range(0, len(raw), 1000):
-            part = raw[at:at + 1000]
-            new = set().union(*map(bytes.split, part)).difference(self.known)
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = set().union(*map(bytes.split, part))
-            if new:
-                self._learn(list(new))
+        texts = texts.fill_null("").cast(pa.binary())
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        out, at = [], 0
+        while at < len(texts):
+            to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + LEARNED_BYTES, side="right")))
+            part = texts.slice(at, to - at).to_pylist()
+            words = set().union(*map(bytes.split, part))
+            if not words <= self.known.keys():
+                if len(self.known) > REMEMBERED_WORDS:
+                    self._learn(list(words))
+                else:
+                    self._learn(list(words.difference(self.known)))
             out.extend(self.encode(text, end_id) for text in part)
+            at = to
         return out
 
 

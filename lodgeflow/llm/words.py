@@ -7,6 +7,7 @@ do not depend on a locale or a Unicode version.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 
@@ -32,6 +33,13 @@ def process_memory() -> dict:
     return vars(sys.modules.setdefault(name, types.ModuleType(name)))
 
 
+def free_memory() -> None:
+    """Give unused memory back to the machine: a Python process waits for its next task without it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, UPPER, UPPER.lower())
 
@@ -90,6 +98,7 @@ def text_blocks(ids: pa.Array, texts: pa.Array, max_bytes: int = 2_000_000, max_
         to = min(to, n, at + max_texts)
         yield ids.slice(at, to - at), offsets[at:to + 1] - offsets[at], data[offsets[at]:offsets[to]]
         at = to
+    free_memory()
 
 
 def word_hashes(offsets: np.ndarray, data: np.ndarray,
