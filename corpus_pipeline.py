@@ -15,51 +15,73 @@ from lodgeflow.llm.curve_packing import pack_along_curve
 from lodgeflow.llm.decontamination import benchmark_leaks
 from lodgeflow.llm.near_duplicates import near_duplicate_groups
 from lodgeflow.llm.repeated_lines import delete_repeated_runs
+from lodgeflow.llm.row_ids import ROW_ID, with_own_ids
 from lodgeflow.llm.scratch import Scratch
 from lodgeflow.llm.toxic_spans import fit_toxicity, toxicity_scores
+from lodgeflow.llm.words import split_words
 from lodgeflow.operators.skew import broadcast_if_small
 from lodgeflow.sources.tables import read_table
 
 MAX_BROADCAST_IDS = 2_000_000
+# Share of a benchmark item's word windows that makes a document a leak.
+MIN_COVERED = 0.2
 
 
-def _without(spark: SparkSession, docs: DataFrame, rejected: DataFrame, label: str) -> DataFrame:
-    """``docs`` without the rows whose id is in ``rejected`` (one column); rows without an id stay."""
+def _without(spark: SparkSession, docs: DataFrame, key: str, rejected: DataFrame, label: str) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in ``rejected`` (one column); rows without a key stay."""
     ids = Scratch(spark, label).save(rejected.toDF("_rejected").distinct(), "rejected")
-    return docs.join(broadcast_if_small(ids, MAX_BROADCAST_IDS), F.col("doc_id") == F.col("_rejected"), "left_anti")
+    kept = docs.join(broadcast_if_small(ids, MAX_BROADCAST_IDS), F.col(key) == F.col("_rejected"), "left_anti")
+    return kept.drop(ROW_ID)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that score below 0.5 for toxicity."""
+    """Documents that score below 0.5 for toxicity; null and empty texts too.
+
+    Rows with one id and different texts are judged by themselves.
+    """
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    return _without(spark, docs, toxicity_scores(docs, model).where("score >= 0.5").select("doc_id"), "toxic")
+    rows, key = with_own_ids(spark, docs, "doc_id")
+    scores = toxicity_scores(rows, model, id_col=key)
+    return _without(spark, rows, key, scores.where("score >= 0.5").select(scores.columns[0]), "toxic")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without line runs that an earlier one has; those left without a word go."""
-    cleaned = delete_repeated_runs(spark, docs).where("deleted_lines = 0 or trim(text) <> ''").drop("deleted_lines")
+    """Documents without line runs that an earlier one has; those left without a word go.
+
+    Texts that were null, empty or blank before stay.
+    """
+    cleaned = delete_repeated_runs(spark, docs).where(F.col("deleted_lines").eqNullSafe(0) | (F.size(split_words(F.col("text"))) > 0))
+    cleaned = cleaned.drop("deleted_lines")
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates (similarity 0.8 or more), and one row of each repeated id."""
-    groups = near_duplicate_groups(spark, docs, percent=80)
-    kept = _without(spark, docs, groups.where("not kept").select("doc_id"), "near-duplicates")
-    repeated = Scratch(spark, "repeated-ids").save(
-        docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again")), "ids")
-    again = broadcast_if_small(repeated, MAX_BROADCAST_IDS)
-    match = F.col("doc_id") == F.col("_again")
-    return kept.join(again, match, "left_anti").unionByName(kept.join(again, match, "left_semi").dropDuplicates(["doc_id"]))
+    """One document of each group of near duplicates (similarity 0.8 or more).
+
+    Rows with one id are compared like all others: different texts stay, and of
+    repeated rows one does.  Null, empty and blank texts and rows without an id
+    are no duplicates.
+    """
+    rows, key = with_own_ids(spark, docs, "doc_id")
+    groups = near_duplicate_groups(spark, rows, id_col=key, percent=80)
+    return _without(spark, rows, key, groups.where("not kept").select("doc_id"), "near-duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = benchmark_leaks(spark, docs, read_table(spark, folder, "benchmark"))
-    return _without(spark, docs, leaks.select("doc_id"), "benchmark")
+    """Documents that hold less than ``MIN_COVERED`` of any benchmark item; null and empty texts hold nothing.
+
+    Rows with one id and different texts are judged by themselves.
+    """
+    rows, key = with_own_ids(spark, docs, "doc_id")
+    leaks = benchmark_leaks(spark, rows, read_table(spark, folder, "benchmark"), id_col=key)
+    return _without(spark, rows, key, leaks.where(F.col("covered") >= MIN_COVERED).select("doc_id"), "benchmark")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences: one row per piece of a document, with its token ids."""
+    """Training sequences: one row per piece of a document, with its token ids.
+
+    Null and empty texts take one end token; repeated rows are packed as often as they come.
+    """
     return pack_along_curve(spark, docs)
 
 
