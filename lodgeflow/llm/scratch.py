@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.session import new_run_dir
 
-# Spark removes a statement's shuffle files when it ends instead of when the driver next collects garbage.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Settings while a table is written: a statement's shuffle files go when it ends instead of when the driver next
+# collects garbage, and Python gets whole texts in portions of some megabytes instead of ten thousand at once.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
 
 
 class Scratch:
@@ -26,12 +30,17 @@ class Scratch:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return the stored table; nothing needs the shuffle files behind it any more."""
         path = f"{self.root}/{len(self._tables):03d}-{name}"
-        before = self.spark.conf.get(_FREE_SHUFFLES, "false")
-        self.spark.conf.set(_FREE_SHUFFLES, "true")
+        before = {name: self.spark.conf.get(name, None) for name in _WHILE_WRITING}
         try:
+            for name, value in _WHILE_WRITING.items():
+                self.spark.conf.set(name, value)
             df.write.parquet(path)
         finally:
-            self.spark.conf.set(_FREE_SHUFFLES, before)
+            for name, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(name)
+                else:
+                    self.spark.conf.set(name, value)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self._tables.append((stored, path))
         return stored
