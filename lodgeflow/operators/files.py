@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.ordering import global_rank
@@ -28,6 +28,8 @@ IGNORED_SOURCES = ["POWERBI"]
 DEFAULT_ALIASES = {"db_raw.bw_price": "db_raw.bw_price_in", "db_raw.user_data": "db_raw.ie_user_data"}
 # Tables whose files carry no header line.
 HEADERLESS_TABLES = ["db_raw.bw_price_in"]
+# Lines of a file that one task sweeps for load gaps.
+SWEEP_LINES = 1_000_000
 # Accepted band of loaded rows over landed data lines.
 MIN_LOAD_FRACTION = 0.98
 MAX_LOAD_FRACTION = 1.0
@@ -195,6 +197,44 @@ def table_rows(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy(F.col("table").alias("table_name")).agg(F.sum(lines).cast("bigint").alias("rows"))
 
 
+def load_gaps(man: DataFrame, chunks: DataFrame, aliases: dict = DEFAULT_ALIASES) -> DataFrame:
+    """Per non-empty manifest file: how many of its data lines are loaded, missing, loaded repeatedly or not in the file.
+
+    ``chunks`` are loaded line ranges (``filepath``, ``first_line``,
+    ``last_line``, both inclusive).  A sweep over range borders counts how many
+    ranges cover each stretch of lines.  A long file is swept in parts of
+    ``SWEEP_LINES`` lines side by side; each part starts with the number of
+    ranges that are open at its beginning.
+    """
+    table = aliased(F.col("table_name"), aliases)
+    header = F.when(table.isin(HEADERLESS_TABLES), F.lit(0)).otherwise(F.lit(1))
+    files = man.where("size_in_mb > 0").select(
+        "filepath", table.alias("table_name"),
+        F.when(F.col("linecount").isNotNull(), F.greatest(F.col("linecount") - header, F.lit(0))).cast("bigint").alias("data_lines"))
+    borders = F.array(F.struct(F.col("first_line").alias("at"), F.lit(1).alias("open")),
+                      F.struct((F.col("last_line") + 1).alias("at"), F.lit(-1).alias("open")))
+    events = (chunks.where("filepath is not null and first_line <= last_line").select("filepath", F.inline(borders))
+              .groupBy("filepath", "at").agg(F.sum("open").alias("open")).withColumn("part", F.floor(F.col("at") / SWEEP_LINES)))
+    by_part = Window.partitionBy("filepath").orderBy("part")
+    parts = (events.groupBy("filepath", "part").agg(F.sum("open").alias("change"), F.min("at").alias("begin"))
+             .select("filepath", "part", F.coalesce(F.sum("change").over(by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+                     F.lead("begin").over(by_part).alias("after")))
+    in_part = Window.partitionBy("filepath", "part").orderBy("at")
+    stretches = events.join(parts, ["filepath", "part"]).select(
+        "filepath", "at", (F.col("before") + F.sum("open").over(in_part)).alias("copies"),
+        F.coalesce(F.lead("at").over(in_part), F.col("after")).alias("until")).where("copies > 0")
+    size = F.col("until") - F.col("at")
+    inside = F.greatest(F.least(F.col("until"), F.col("data_lines") + 1) - F.greatest(F.col("at"), F.lit(1)), F.lit(0))
+    counted = (stretches.join(broadcast_if_small(files.select("filepath", "data_lines")), "filepath").groupBy("filepath")
+               .agg(F.sum(size).alias("loaded"), F.sum(F.when(F.col("copies") > 1, size)).alias("again"),
+                    F.sum(F.when(F.col("data_lines").isNotNull(), inside)).alias("inside")))
+    known = F.when(F.col("data_lines").isNotNull(), F.coalesce("inside", F.lit(0)))
+    loaded = F.coalesce("loaded", F.lit(0))
+    return files.join(counted, "filepath", "left").select(
+        "filepath", "table_name", "data_lines", loaded.alias("loaded_lines"), F.coalesce("again", F.lit(0)).alias("repeated_lines"),
+        (F.col("data_lines") - known).alias("missing_lines"), (loaded - known).alias("extra_lines"))
+
+
 def completeness(audited: DataFrame) -> DataFrame:
     """Add the loaded fractions (NULL operand or zero denominator gives NULL)."""
     headerless = F.col("table").isin(HEADERLESS_TABLES)

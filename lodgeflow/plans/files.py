@@ -2,7 +2,8 @@
 
 ``run_load_audit`` is the full job: it finds drifting loader sources, writes
 their updated settings, and writes the replay schedule - which tables to
-clear (once each) and which files each source loads, in order.
+clear (once each) and which files each source loads, in order.  ``load_audit``
+and ``table_reload`` also carry it out on the loaded tables.
 """
 
 from __future__ import annotations
@@ -10,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.functions.times import epoch_seconds
 from lodgeflow.operators import files as fo
 from lodgeflow.session import new_run_dir
 from lodgeflow.sources.listing import list_files
+from lodgeflow.sources.reload import LoadedTables
 from lodgeflow.sources.tables import read_table
 
+# Load time of replayed rows unless the caller gives one.
+RELOADED_AT = "2025-01-01T00:00:00Z"
+
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_files")
@@ -100,9 +106,17 @@ def reload_plan(spark: SparkSession, data_dir: str, landing: fo.Landing = fo.Lan
 
 
 def load_audit(spark: SparkSession, data_dir: str, landing: fo.Landing = fo.Landing()) -> DataFrame:
-    """Run the load audit into a fresh folder and return its reload plan."""
-    return run_load_audit(spark, _listing(spark, data_dir), _sources(spark, data_dir),
-                          new_run_dir(spark, "load-audit"), landing)
+    """Audit all loads, clear and replay the tables of drifting ones, and return the reload plan."""
+    out = new_run_dir(spark, "load-audit")
+    plan = run_load_audit(spark, _listing(spark, data_dir), _sources(spark, data_dir), out, landing)
+    _replay(spark, data_dir, out, landing)
+    return plan
+
+
+def file_load_gaps(spark: SparkSession, data_dir: str, landing: fo.Landing = fo.Landing()) -> DataFrame:
+    """Loaded, repeated, missing and surplus lines of every landed file."""
+    chunks = read_table(spark, data_dir, "loaded_chunks", ["filepath", "first_line", "last_line"])
+    return fo.load_gaps(fo.manifest(_listing(spark, data_dir), landing), chunks, landing.aliases)
 
 
 def file_ingest(spark: SparkSession, data_dir: str, landing: fo.Landing = fo.Landing()) -> DataFrame:
@@ -127,12 +141,27 @@ def apply_plan(sources: DataFrame, plan: DataFrame) -> DataFrame:
 
 def replay_schedule(sources: DataFrame, listing: DataFrame, plan: DataFrame,
                     landing: fo.Landing = fo.Landing()) -> DataFrame:
-    """For planned sources: table, whether it is cleared first, and the files to replay in order."""
-    updated = apply_plan(sources, plan).join(plan.select("source_name"), "source_name", "left_semi")
-    files = fo.next_files(updated, fo.manifest(listing, landing), landing.aliases)
-    flags = plan.select("source_name", "table", "clear_table", "runs")
+    """For planned sources: table, whether it is cleared first, and the files that each loader run replays.
+
+    An incremental source goes on after its cursor in every run, up to its file
+    limit; the others take the same files again, so one run stands for all.
+    """
+    steps = F.coalesce(F.col("incremental") & (F.col("files_to_process") > 0), F.lit(False))
+    updated = apply_plan(sources, plan).join(plan.select("source_name", "runs"), "source_name")
+    all_runs = updated.withColumn("files_to_process", F.when(steps, F.col("files_to_process") * F.col("runs")).otherwise(F.col("files_to_process")))
+    files = fo.next_files(all_runs, fo.manifest(listing, landing), landing.aliases)
+    flags = plan.select("source_name", "table", "clear_table", "runs", F.when(steps, F.col("files_to_process")).alias("_limit"))
     return flags.join(files, "source_name", "left").select(
-        "table", "source_name", "clear_table", "runs", "filepath", "seq", "write_mode")
+        "table", "source_name", "clear_table", "runs", "filepath", "seq", "write_mode",
+        F.when(F.col("seq").isNotNull(), F.coalesce(F.ceil(F.col("seq") / F.col("_limit")), F.lit(1))).cast("int").alias("run"))
+
+
+def lasting_files(schedule: DataFrame) -> DataFrame:
+    """A replay schedule without the files whose rows a later run of the same source replaces."""
+    last = schedule.groupBy(F.col("source_name").alias("_source")).agg(F.max("run").alias("_last"))
+    joined = schedule.join(last, F.col("source_name") == F.col("_source")).drop("_source")
+    kept = F.coalesce((F.col("write_mode") == "append") | (F.col("run") == F.col("_last")), F.lit(True))
+    return joined.where(kept).drop("_last")
 
 
 def run_load_audit(spark: SparkSession, listing: DataFrame, sources: DataFrame, out_root: str,
@@ -149,26 +178,34 @@ def run_load_audit(spark: SparkSession, listing: DataFrame, sources: DataFrame,
     return plan
 
 
-def table_reload(spark: SparkSession, data_dir: str, landing: fo.Landing = fo.Landing()) -> DataFrame:
-    """The replay schedule of a load audit: tables cleared once and the files each source replays."""
-    out = new_run_dir(spark, "table-reload")
-    run_load_audit(spark, _listing(spark, data_dir), _sources(spark, data_dir), out, landing)
-    return spark.read.parquet(f"{out}/replay")
+def whole_files(man: DataFrame, aliases: dict, loaded_at: int):
+    """A loader for :meth:`LoadedTables.reload` that takes all data lines of a file as one block."""
+    table = fo.aliased(F.col("table_name"), aliases)
+    header = F.when(table.isin(fo.HEADERLESS_TABLES), F.lit(0)).otherwise(F.lit(1))
+    lines = man.select("filepath", F.greatest(F.col("linecount") - header, F.lit(0)).cast("bigint").alias("last_line"))
 
+    def load(files: DataFrame) -> DataFrame:
+        return files.join(lines, "filepath").where("last_line > 0").select(
+            F.lit(None).cast("bigint").alias("chunk_id"), "table", "filepath", F.lit(1).cast("bigint").alias("first_line"), "last_line",
+            F.lit(loaded_at).cast("bigint").alias("time"))
 
-def reload_table(spark: SparkSession, table_path: str, replayed: DataFrame, staging_path: str,
-                 time_col: str = "time") -> DataFrame:
-    """Clear a table's loaded rows (``time > 0``) and add the replayed rows.
+    return load
 
-    The surviving rows and the replay are staged first; the table is then
-    overwritten from the staged copy, so a failure before the overwrite
-    leaves the table as it was.
-    """
-    current = spark.read.parquet(table_path)
-    kept = current.where(~F.coalesce(F.col(time_col) > 0, F.lit(False)))
-    kept.unionByName(replayed.select(*current.columns)).write.mode("overwrite").parquet(staging_path)
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+
+def _replay(spark: SparkSession, data_dir: str, out_root: str, landing: fo.Landing, as_of=RELOADED_AT) -> DataFrame:
+    """Apply a written replay schedule to the loaded tables, under ``<out_root>/tables``; returns what they hold then."""
+    tables = LoadedTables(spark, f"{out_root}/tables")
+    tables.add(read_table(spark, data_dir, "loaded_chunks"))
+    man = fo.manifest(_listing(spark, data_dir), landing)
+    tables.reload(lasting_files(spark.read.parquet(f"{out_root}/replay")), whole_files(man, landing.aliases, epoch_seconds(as_of)))
+    return tables.read()
+
+
+def table_reload(spark: SparkSession, data_dir: str, landing: fo.Landing = fo.Landing()) -> DataFrame:
+    """Clear the tables of drifting loaders once, replay their files, and list the line ranges that all tables then hold."""
+    out = new_run_dir(spark, "table-reload")
+    run_load_audit(spark, _listing(spark, data_dir), _sources(spark, data_dir), out, landing)
+    return _replay(spark, data_dir, out, landing).select("table", "filepath", "first_line", "last_line", "time")
 
 
 def ingest_files(spark: SparkSession, chosen: DataFrame, sources: DataFrame, base: str, target_root: str,

@@ -18,7 +18,10 @@ SELECT 'guests' AS entity, (SELECT code FROM first) AS internal_property_code, I
 FROM current_g WHERE coalesce(CASE WHEN regexp_full_match(CreatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(CreatedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(CreatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(CreatedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false) OR coalesce(CASE WHEN regexp_full_match(UpdatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(UpdatedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(UpdatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(UpdatedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false)
 UNION ALL
 SELECT 'reservations', internal_property_code, Id, UpdatedUtc, TIMESTAMP '2024-07-01 00:00:00'
-FROM current_r WHERE coalesce(CASE WHEN regexp_full_match(UpdatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(UpdatedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(UpdatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(UpdatedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false) OR coalesce(CASE WHEN regexp_full_match(CreatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(CreatedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(CreatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(CreatedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false)
+FROM current_r r WHERE State IN ('Started', 'Confirmed', 'Processed', 'Canceled', 'Optional', 'Requested', 'Enquired')
+  AND EXISTS (SELECT 1 FROM services s WHERE s.internal_property_code = r.internal_property_code AND s.Id = r.ServiceId
+              AND s.IsActive AND s."Data".Discriminator = 'Bookable')
+  AND (coalesce(CASE WHEN regexp_full_match(UpdatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(UpdatedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(UpdatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(UpdatedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false) OR coalesce(CASE WHEN regexp_full_match(CreatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(CreatedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(CreatedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(CreatedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false))
 UNION ALL
 SELECT 'accounting_items', internal_property_code, Id, UpdatedUtc, TIMESTAMP '2024-07-01 00:00:00'
 FROM current_a WHERE coalesce(CASE WHEN regexp_full_match(ConsumedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(ConsumedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(ConsumedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(ConsumedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false) OR coalesce(CASE WHEN regexp_full_match(ClosedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(ClosedUtc AS TIMESTAMPTZ) END >= TIMESTAMPTZ '2024-06-30 00:00:00+00' AND CASE WHEN regexp_full_match(ClosedUtc, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?') THEN try_cast(ClosedUtc AS TIMESTAMPTZ) END < TIMESTAMPTZ '2024-07-01 00:00:00+00', false)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators import files as fo
 from lodgeflow.plans import files as pfl
 from lodgeflow.session import new_run_dir
+from lodgeflow.sources.reload import LoadedTables
 from lodgeflow.sources.listing import count_lines, list_files, listing_with_lines
 from tests.oracle import assert_same, duck, sql_text
 
@@ -143,11 +144,12 @@ def test_listing_and_line_counts(spark, tmp_path):
 
 
 def test_reload_table_keeps_unloaded_rows(spark):
-    run = new_run_dir(spark, "test-reload")
-    spark.createDataFrame([(1, "old"), (0, "seed"), (None, "seed2")], "time bigint, v string").write.parquet(f"{run}/t")
-    replay = spark.createDataFrame([("new", 5)], "v string, time bigint")
-    out = pfl.reload_table(spark, f"{run}/t", replay, f"{run}/stage")
-    assert sorted(r["v"] for r in out.collect()) == ["new", "seed", "seed2"]
+    tables = LoadedTables(spark, new_run_dir(spark, "test-reload"))
+    tables.add(spark.createDataFrame([("t", None, 1, "old"), ("t", None, 0, "seed"), ("t", None, None, "seed2")],
+                                     "table string, filepath string, time bigint, v string"))
+    schedule = spark.createDataFrame([("t", True, "f", 1)], "table string, clear_table boolean, filepath string, seq int")
+    tables.reload(schedule, lambda files: files.selectExpr("table", "filepath", "5L as time", "'new' as v"))
+    assert sorted(r["v"] for r in tables.read().collect()) == ["new", "seed", "seed2"]
 
 
 def test_ingest_chosen_files(spark, tmp_path):
