@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.scratch import Scratch
-from lodgeflow.llm.tokens import default_tokenizer, encoder
+from lodgeflow.llm.tokens import REMEMBERED_WORDS, default_tokenizer, encoder
 from lodgeflow.llm.words import text_blocks, word_hashes
 from lodgeflow.operators.skew import broadcast_if_small
 
 SEQUENCE_TOKENS = 2048
+# Small blocks, because a process also holds the words it remembers.
+BLOCK_BYTES = 500_000
 DIMENSIONS = 4
 BITS = 8
 MAX_BROADCAST_DOCS = 1_000_000
@@ -71,14 +73,14 @@ def curve_keys(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     return hilbert_index(cells, BITS)
 
 
-def _encode(tokenizer: str, end_id: int):
+def _encode(tokenizer: str, end_id: int, remembered: int):
     def run(batches):
-        words = encoder(tokenizer)
+        words = encoder(tokenizer, remembered)
         narrow = words.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16
         for batch in batches:
             ids = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], names=["row", "doc_id"])
             at = 0
-            for names, offsets, data in text_blocks(ids, batch.column(2)):
+            for names, offsets, data in text_blocks(ids, batch.column(2), BLOCK_BYTES):
                 encoded = words.encode_all(batch.column(2).slice(at, len(names)), end_id)
                 at += len(names)
                 yield pa.RecordBatch.from_arrays(
@@ -133,7 +135,8 @@ def _piece_batch(pieces: list[tuple]) -> pa.RecordBatch:
 
 
 def pack_along_curve(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     length: int = SEQUENCE_TOKENS, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
+                     length: int = SEQUENCE_TOKENS, tokenizer: str | None = None, end_id: int = 1,
+                     remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Pack every document's tokens into sequences of ``length`` tokens.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (tokens of
@@ -141,12 +144,13 @@ def pack_along_curve(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
     piece as little-endian unsigned 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence.  A null or empty text is
     the end token alone.  Repeated rows are packed as often as they come; a
-    null id stays null.  Other columns of ``docs`` are ignored.
+    null id stays null.  Other columns of ``docs`` are ignored.  ``remembered_words``
+    trades each Python process's memory for time; results do not depend on it.
     """
     scratch = Scratch(spark, "curve-packing")
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"),
                          F.col(text_col).cast("string").alias("text"))
-    encoded = scratch.save(source.mapInArrow(_encode(tokenizer or default_tokenizer(), end_id), _TOKENS), "tokens")
+    encoded = scratch.save(source.mapInArrow(_encode(tokenizer or default_tokenizer(), end_id, remembered_words), _TOKENS), "tokens")
     # Only sizes and curve keys are sorted; the row number parts documents that share a key.
     order = encoded.select("curve", "row", "doc_tokens").orderBy("curve", "row").select("row", "doc_tokens")
     places = scratch.save(order.mapInArrow(_running_total, "row long, before long, doc_tokens long, part int"), "places")

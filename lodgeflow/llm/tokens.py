@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lodgeflow.llm.words import process_memory
+from lodgeflow.llm.words import collect_less, process_memory
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words in each of the two halves of a process's memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 600_000
 LEARNED_BYTES = 3_000_000
 
 
@@ -31,11 +31,12 @@ class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space.
 
     ``add_special_tokens`` is off, as is any truncation.  When the memory of
-    words is full, it becomes the older half, and the half before it goes; words
+    words is full (``remembered`` of them), it becomes the older half, and the half before it goes; words
     that come again move on, so frequent ones stay.  Results do not depend on it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -61,7 +62,7 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words, each put together from its core and a closing mark."""
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > self.remembered:
             self.older, self.known = self.known, {}
         again = self.older.keys() & words
         self.known.update((word, self.older[word]) for word in again)
@@ -127,7 +128,7 @@ class WordEncoder:
             part = texts.slice(at, to - at).to_pylist()
             words = set().union(*map(bytes.split, part))
             if not words <= self.known.keys():
-                if len(self.known) > REMEMBERED_WORDS:
+                if len(self.known) > self.remembered:
                     self._learn(list(words))
                 else:
                     self._learn(list(words.difference(self.known)))
@@ -136,9 +137,11 @@ class WordEncoder:
         return out
 
 
-def encoder(path: str) -> WordEncoder:
-    """The process's encoder for a tokenizer file."""
+def encoder(path: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
+    """The process's encoder for a tokenizer file; it remembers so many words from now on."""
+    collect_less()
     memory = process_memory()
     if path not in memory:
         memory[path] = WordEncoder(path)
+    memory[path].remembered = remembered
     return memory[path]

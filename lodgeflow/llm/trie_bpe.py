@@ -9,7 +9,6 @@ step for each node, and words with a common beginning share its steps.
 
 from __future__ import annotations
 
-import gc
 import json
 import math
 import os
@@ -22,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.words import process_memory
+from lodgeflow.llm.words import collect_less, process_memory
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Words whose ids a Python process remembers, and the text it takes at a time.
@@ -214,9 +213,7 @@ def trie_encoder(path: str) -> TrieEncoder:
 
 def _encode(tokenizer: str, decoded: bool):
     def run(batches):
-        # The many short strings of a block hold no cycles, so searching them for garbage is wasted time.
-        gc.freeze()
-        gc.set_threshold(100_000, 50, 100)
+        collect_less()
         coder = trie_encoder(tokenizer)
         for batch in batches:
             ids, texts = batch.column(0), batch.column(1).fill_null("")

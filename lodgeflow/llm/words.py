@@ -8,6 +8,7 @@ do not depend on a locale or a Unicode version.
 from __future__ import annotations
 
 import ctypes
+import gc
 import sys
 import types
 
@@ -33,6 +34,12 @@ def process_memory() -> dict:
     return vars(sys.modules.setdefault(name, types.ModuleType(name)))
 
 
+def collect_less() -> None:
+    """Search for garbage less often: many short strings hold no cycles, and looking through them takes time."""
+    gc.freeze()
+    gc.set_threshold(100_000, 50, 100)
+
+
 def free_memory() -> None:
     """Give unused memory back to the machine: a Python process waits for its next task without it."""
     pa.default_memory_pool().release_unused()
