@@ -25,6 +25,8 @@ from lodgeflow.sources.tables import read_table
 MAX_BROADCAST_IDS = 2_000_000
 # Share of a benchmark item's word windows that makes a document a leak.
 MIN_COVERED = 0.2
+# Executors still hold memory from the stages before packing, so its processes remember fewer words than by default.
+REMEMBERED_WORDS = 300_000
 
 
 def _without(spark: SparkSession, docs: DataFrame, key: str, rejected: DataFrame, label: str) -> DataFrame:
@@ -82,7 +84,7 @@ def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Null and empty texts take one end token; repeated rows are packed as often as they come.
     """
-    return pack_along_curve(spark, docs)
+    return pack_along_curve(spark, docs, remembered_words=REMEMBERED_WORDS)
 
 
 STAGES = [
