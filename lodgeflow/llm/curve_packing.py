@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.scratch import Scratch
-from lodgeflow.llm.tokens import REMEMBERED_WORDS, default_tokenizer, encoder
+from lodgeflow.llm.tokens import REMEMBERED_WORDS, default_tokenizer, encoder, forget_words
 from lodgeflow.llm.words import text_blocks, word_hashes
 from lodgeflow.operators.skew import broadcast_if_small
 
 SEQUENCE_TOKENS = 2048
 # Small blocks, because a process also holds the words it remembers.
 BLOCK_BYTES = 500_000
+PIECE_BYTES = 4_000_000
 DIMENSIONS = 4
 BITS = 8
 MAX_BROADCAST_DOCS = 1_000_000
@@ -109,9 +110,11 @@ def _running_total(batches):
 def _cut(length: int):
     """Pieces of each document where the end-to-end layout crosses a sequence border."""
     def run(batches):
+        forget_words()
         for batch in batches:
-            pieces = []
-            for doc, size, raw, place in zip(*(batch.column(k).to_pylist() for k in range(4))):
+            pieces, held = [], 0
+            for row in range(batch.num_rows):
+                doc, size, raw, place = (batch.column(k)[row].as_py() for k in range(4))
                 ids = np.frombuffer(raw, dtype=np.uint16 if len(raw) == 2 * size else np.uint32).astype("<u4")
                 at = 0
                 while at < size:
@@ -119,9 +122,10 @@ def _cut(length: int):
                     piece = ids[at:at + take].tobytes()
                     pieces.append((doc, at, take, zlib.crc32(piece), size, (place + at) // length, (place + at) % length, piece))
                     at += take
-                if len(pieces) > 20_000:
+                held += 4 * size
+                if held > PIECE_BYTES:
                     yield _piece_batch(pieces)
-                    pieces = []
+                    pieces, held = [], 0
             if pieces:
                 yield _piece_batch(pieces)
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lodgeflow.llm.words import collect_less, process_memory
+from lodgeflow.llm.words import collect_less, free_memory, process_memory
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words in each of the two halves of a process's memory.
@@ -145,3 +145,11 @@ def encoder(path: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
         memory[path] = WordEncoder(path)
     memory[path].remembered = remembered
     return memory[path]
+
+
+def forget_words() -> None:
+    """Empty the process's memory of words, for tasks that encode nothing."""
+    for held in process_memory().values():
+        if isinstance(held, WordEncoder):
+            held.known, held.older = {}, {}
+    free_memory()
