@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from lodgeflow.llm.license_scan import scan_licenses
+from lodgeflow.llm.license_scan import DRIFT, EXACT_PHRASES, MIN_COVER, TEMPLATES, scan_licenses
 from lodgeflow.llm.quality_outliers import judge_quality
 from lodgeflow.llm.url_filter import judge_urls
 from tests.llm.rows import ODD, VOCABULARY, documents, prose
@@ -61,6 +61,42 @@ def test_licence_phrases(spark):
     assert {r["doc_id"]: r["labels"] for r in got}[700] == "apache-2.0"
 
 
+def labels_by_search(text: str) -> set[str]:
+    """Labels of all templates that stand in the text with enough word pairs near one start."""
+    words = re.findall(r"[a-z0-9]+", text.lower())
+    places = {}
+    for i, pair in enumerate(zip(words, words[1:])):
+        places.setdefault(pair, []).append(i)
+    found = {label for phrase, label in EXACT_PHRASES.items() if f" {phrase} " in f" {' '.join(words)} "}
+    for phrase, label in TEMPLATES.items():
+        wanted = list(zip(phrase.split(), phrase.split()[1:]))
+        starts = [[i - k for i in places.get(pair, [])] for k, pair in enumerate(wanted)]
+        best = max(sum(any(0 <= s - low <= DRIFT for s in near) for near in starts) for low in range(-len(wanted), len(words)))
+        if best >= MIN_COVER * len(wanted):
+            found.add(label)
+    return found
+
+
+def test_changed_licence_sentences(spark):
+    rng = random.Random(12)
+    rows, planted = [], {}
+    for i, (phrase, label) in enumerate(TEMPLATES.items()):
+        words = phrase.split()
+        middle = len(words) // 2
+        copies = [words]
+        if len(words) > 12:
+            copies += [words[:middle] + words[middle + 1:], [*words[:middle], "really", *words[middle:]]]
+        broken = [w if k % 3 else "other" for k, w in enumerate(words)]
+        for k, copy in enumerate([*copies, broken]):
+            rows.append((10 * i + k, f"{prose(i, 30)} {' '.join(copy)}, {prose(i + 50, rng.randrange(40))}"))
+            if copy is not broken:
+                planted[10 * i + k] = label
+    got = {r["doc_id"]: set(filter(None, r["labels"].split(","))) for r in scan_licenses(spark, documents(spark, rows)).collect()}
+    assert got == {i: labels_by_search(text) for i, text in rows}
+    assert all(label in got[i] for i, label in planted.items())
+    assert all(not got[i] - set(EXACT_PHRASES.values()) for i in got.keys() - planted.keys())
+
+
 def test_url_rules_and_models(spark):
     rng = random.Random(6)
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
