@@ -50,3 +50,8 @@ def local_minute_text(c: Column | str, zone: str = "America/New_York") -> Column
     """Epoch seconds shown in ``zone`` as 'yyyy-MM-dd HH:mm' (seconds dropped)."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(zone), epoch_to_utc_ntz(c))
     return F.date_format(local, "yyyy-MM-dd HH:mm")
+
+
+def utc_date(seconds: Column) -> Column:
+    """The UTC date of an epoch second, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))

@@ -144,3 +144,22 @@ def test_rule_from_sql_templates(spark):
     entries = [q.RuleEntry("db", "t", "a b", "valid_max_length", 4, 1)]
     assert q.rule_counts(lambda d, t: spaced, entries).collect()[0]["validated_rows_count"] == 1
     assert q.tag_rows(spaced, entries).where("validation_descriptions <> ''").count() == 1
+
+
+def test_trend_days_add_up_to_rule_counts(spark, sf001, odd_dir):
+    keys = ["db", "table_name", "column_name", "apply_algoritm", "param"]
+    for folder in (sf001, odd_dir):
+        trend = pq.dq_trend(spark, folder)
+        sums = trend.groupBy(*keys).agg(F.sum("validated_rows_count"), F.sum("total_rows_count"))
+        assert sorted(map(repr, map(tuple, sums.collect()))) == sorted(map(repr, map(tuple, pq.dq_rule_counts(spark, folder).select(
+            *keys, "validated_rows_count", "total_rows_count").collect())))
+
+
+def test_trend_counts_new_values_and_changes(spark):
+    rows = spark.createDataFrame([(3, "a"), (1, "a"), (1, "b"), (1, None), (3, "c"), (3, "c"), (4, None)], "d int, v string")
+    rules = q.collect_rule_config(q.rule_config_frame(spark, [("w", "t", "v", "distinct_values", None, 1), ("w", "t", "v", "valid_is_not_null", None, 2),
+                                                              ("w", "t", "v", "distinct_values", None, 3)]))
+    got = q.rule_trend(lambda db, table: rows, rules, lambda db, table: F.date_from_unix_date("d"))
+    found = {(r["apply_algoritm"], r["day"].day - 1): (r["validated_rows_count"], r["total_rows_count"], r["change"]) for r in got.collect()}
+    assert found == {("distinct_values", 1): (2, 3, None), ("distinct_values", 3): (1, 3, 1 / 3 - 2 / 3), ("distinct_values", 4): (0, 1, -1 / 3),
+                     ("valid_is_not_null", 1): (2, 3, None), ("valid_is_not_null", 3): (3, 3, 1 - 2 / 3), ("valid_is_not_null", 4): (0, 1, -1.0)}
