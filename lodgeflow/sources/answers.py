@@ -15,7 +15,8 @@ from lodgeflow.sources.api import ENTITY_KEYS
 
 # What the jobs over answers read from a record; a field that the record lacks, or holds in another type, is null.
 RECORD_FIELDS = {"Id": "string", "UpdatedUtc": "string", "CreatedUtc": "string", "ConsumedUtc": "string", "ClosedUtc": "string",
-                 "Name": "string", "IsActive": "boolean", "FirstName": "string", "LastName": "string", "Email": "string"}
+                 "Name": "string", "IsActive": "boolean", "FirstName": "string", "LastName": "string", "Email": "string",
+                 "Phone": "string", "NationalityCode": "string"}
 # The time field by which a full load asks for each entity (rates have none), by API name.
 FULL_TIME_FIELDS = {ENTITY_KEYS[spec.entity]: spec.full_fields[0] for spec in ENTITY_SPECS}
 SHARED_ENTITIES = [ENTITY_KEYS[spec.entity] for spec in ENTITY_SPECS if spec.shared]
