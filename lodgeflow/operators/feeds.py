@@ -178,7 +178,8 @@ def subscription_feed(quiz: DataFrame, ledger: DataFrame,
                       batch_size: int = SUBSCRIPTION_BATCH_SIZE) -> DataFrame:
     """Per unseen phone its newest row, ranked newest first, with its batch number."""
     subs = sms_subscribers(distinct_submissions(quiz))
-    latest = ledger_advance(unseen_by_ledger(subs, ledger)).withColumnRenamed("record_time", "time")
+    # A phone's newest row tells whether the ledger has seen all of them, so only that one meets the ledger.
+    latest = unseen_by_ledger(ledger_advance(subs).withColumnRenamed("record_time", "time"), ledger)
     ranked = global_rank(latest, [F.desc("time"), F.asc("x_value")], "_rank")
     return ranked.select("x_value", "other_x_value", "time",
                          F.floor((F.col("_rank") - 1) / batch_size).cast("int").alias("batch"),

@@ -176,6 +176,8 @@ def with_file_totals(sources: DataFrame, summary: DataFrame) -> DataFrame:
 def with_last_file(sources: DataFrame, man: DataFrame) -> DataFrame:
     m = man.select(F.col("filepath").alias("_lf_path"), F.col("linecount").alias("last_file_linecount"),
                    F.col("initial_load").alias("last_file_initial_load"))
+    # Only the few files that a cursor points at leave the manifest.
+    m = m.join(broadcast_if_small(sources.select(F.col("last_path").alias("_lf_path")).distinct()), "_lf_path", "left_semi")
     return sources.join(m, sources["last_path"] == m["_lf_path"], "left").drop("_lf_path")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions import contact as fc
 from lodgeflow.functions.times import local_minute_text
 from lodgeflow.operators import feeds as fd
+from lodgeflow.operators.ordering import global_rank
 from lodgeflow.plans import feeds as pf
 from lodgeflow.session import new_run_dir
 from lodgeflow.sources import delivery as dl
@@ -204,3 +205,10 @@ def test_failed_batch_does_not_advance_ledger(spark):
     run = pf.run_subscription_feed(spark, quiz, ledger_path, outbox)
     assert pf.run_batches(spark, outbox, run).where("status = 'sent'").count() == 1
     assert spark.read.parquet(ledger_path).count() == 1
+
+
+def test_ranks_over_many_partitions(spark):
+    ids = spark.range(5000).repartition(7)
+    ranks = global_rank(ids, [F.desc("id")], "place")
+    assert sorted(map(tuple, ranks.collect())) == [(i, 5000 - i) for i in range(5000)]
+    assert global_rank(ids.where("id < 0"), [F.desc("id")]).collect() == []
