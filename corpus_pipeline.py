@@ -26,7 +26,7 @@ MAX_BROADCAST_IDS = 2_000_000
 # Share of a benchmark item's word windows that makes a document a leak.
 MIN_COVERED = 0.2
 # Executors still hold memory from the stages before packing, so its processes remember fewer words than by default.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 def _without(spark: SparkSession, docs: DataFrame, key: str, rejected: DataFrame, label: str) -> DataFrame:
