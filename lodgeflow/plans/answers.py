@@ -115,32 +115,41 @@ def sync_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_records(answers: DataFrame) -> DataFrame:
     """Records that a later good answer should hold but does not.
 
-    Windows and moments meet by buckets of time, so that a tenant's records are
-    compared only with the answers around them.
+    A record meets each window around its moment once, however often the window
+    was asked for; in the order of answers, the next one after it tells since when.
     """
     keys = ["entity", TENANT]
+    window = [*keys, "window_start", "window_end"]
     order = F.struct(*an.ANSWER_ORDER)
     moment = parse_utc_instant(F.when(F.col("entity") == "AccountingItems", F.col("ConsumedUtc")).otherwise(F.col("CreatedUtc")))
-    # The earliest moment in the last answer that holds the record.
-    held = (an.records_of(answers).groupBy(*keys, "Id", order.alias("seen")).agg(F.min(moment).alias("moment"))
-            .groupBy(*keys, "Id").agg(F.max_by(F.struct("seen", "moment"), "seen").alias("x")).select(*keys, "Id", "x.*"))
+    # The last answer that holds the record and the earliest moment there: the greatest once negated, and a null is less than any.
+    last = F.max(F.struct(order.alias("seen"), F.negate(F.unix_micros(moment)).alias("age")))
+    held = (an.records_of(answers).groupBy(*keys, "Id").agg(last.alias("x"))
+            .select(*keys, "Id", "x.seen", F.timestamp_micros(F.negate("x.age")).alias("moment")))
 
     def bucket(c: str | Column) -> Column:
         return F.floor(F.unix_timestamp(c) / BUCKET_SECONDS)
 
-    windowed = (answers.where(an.in_full_load(F.col("time_field"), F.col("entity")) & (F.col("window_start") < F.col("window_end")))
-                .select(*keys, order.alias("later"), "window_start", "window_end",
-                        F.explode(F.sequence(bucket("window_start"), bucket("window_end"))).alias("bucket")))
+    asked = (answers.where(an.in_full_load(F.col("time_field"), F.col("entity")) & (F.col("window_start") < F.col("window_end")))
+             .select(*window, order.alias("at")))
+    windows = (asked.select(*window).distinct()
+               .withColumn("bucket", F.explode(F.sequence(bucket("window_start"), bucket("window_end")))))
     dated = held.where("entity <> 'Rates' and moment is not null").withColumn("bucket", bucket("moment"))
-    due = (dated.join(windowed, [*keys, "bucket"]).where("later > seen and window_start <= moment and moment < window_end")
-           .groupBy(*keys, "Id", "seen").agg(F.min("later").alias("later")))
+    inside = (dated.join(broadcast_if_small(windows), [*keys, "bucket"]).where("window_start <= moment and moment < window_end")
+              .select(*window, F.col("seen").alias("at"), "Id"))
+    # Newest first, and records before the answer that holds them: the answer last passed is the next one in time.
+    passed = Window.partitionBy(*window).orderBy(F.desc("at"), F.col("Id").isNull()).rowsBetween(Window.unboundedPreceding, -1)
+    next_answer = F.last(F.when(F.col("Id").isNull(), F.col("at.received_utc")), ignorenulls=True).over(passed)
+    due = (inside.unionByName(asked.withColumn("Id", F.lit(None).cast("string"))).withColumn("next", next_answer)
+           .where("Id is not null and next is not null")
+           .groupBy(*keys, "Id", F.col("at.received_utc").alias("last_seen_utc")).agg(F.min("next").alias("missing_since_utc")))
     lists = answers.where("entity = 'Rates'").select(*keys, order.alias("later")).distinct()
     # A rate is missing if its last list is not its tenant's last; the list right after it tells since when.
     following = lists.withColumn("next", F.lead("later").over(Window.partitionBy(*keys).orderBy("later")))
     rates = (held.where("entity = 'Rates'").join(following.withColumnRenamed("later", "seen"), [*keys, "seen"])
-             .where("next is not null").select(*keys, "Id", "seen", F.col("next").alias("later")))
-    return due.unionByName(rates).select(*keys, "Id", F.col("seen.received_utc").alias("last_seen_utc"),
-                                         F.col("later.received_utc").alias("missing_since_utc"))
+             .where("next is not null")
+             .select(*keys, "Id", F.col("seen.received_utc").alias("last_seen_utc"), F.col("next.received_utc").alias("missing_since_utc")))
+    return due.unionByName(rates)
 
 
 def deleted_records(spark: SparkSession, data_dir: str) -> DataFrame:

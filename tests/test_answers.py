@@ -12,6 +12,7 @@ import pytest
 from lodgeflow.plans import answers as jobs
 from lodgeflow.plans.guests import guest_email_clean, guest_name_clean
 from lodgeflow.session import new_run_dir
+from lodgeflow.sources import answers as an
 
 UTC = dt.timezone.utc
 LO, HI = dt.datetime(2019, 1, 1, tzinfo=UTC), dt.datetime(2025, 1, 1, tzinfo=UTC)
@@ -139,6 +140,28 @@ def test_records_that_the_api_no_longer_returns(spark, folder):
     assert wanted and got == wanted
 
 
+def most_rows(plan) -> int:
+    """The most rows that a step of an executed plan gave."""
+    inner = [getattr(plan, name)() for kind, name in (("AdaptiveSparkPlan", "executedPlan"), ("QueryStage", "plan")) if kind in plan.getClass().getSimpleName()]
+    rows = plan.metrics().get("numOutputRows")
+    below = plan.children()
+    return max([rows.get().value() if rows.isDefined() else 0, *map(most_rows, inner), *(most_rows(below.apply(i)) for i in range(below.size()))])
+
+
+def test_a_window_asked_for_often_does_not_multiply_its_records(spark):
+    # Answers made up for the test: one window, asked for 100 times; each answer holds one bill that no other has.
+    start, end = dt.datetime(2023, 1, 1, tzinfo=UTC), dt.datetime(2023, 1, 6, tzinfo=UTC)
+    rows = [(n, 1, "Bills", "A", "CreatedUtc", start, end, dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(hours=n), 200,
+             json.dumps({"Bills": [{"Id": f"b{n}", "CreatedUtc": "2023-01-02T00:00:00Z"}]})) for n in range(100)]
+    schema = ("request_id long, attempt int, entity string, internal_property_code string, time_field string, window_start timestamp, "
+              "window_end timestamp, received_utc timestamp, status int, body string")
+    answers = an.good_answers(spark.createDataFrame(rows, schema), ["Bills"], ["Id", "CreatedUtc", "ConsumedUtc"])
+    missing = jobs.missing_records(answers)
+    got = {(r["Id"], r["last_seen_utc"].replace(tzinfo=UTC), r["missing_since_utc"].replace(tzinfo=UTC)) for r in missing.collect()}
+    assert got == {(f"b{n}", rows[n][7], rows[n + 1][7]) for n in range(99)}
+    assert most_rows(missing._jdf.queryExecution().executedPlan()) <= 400
+
+
 def test_one_profile_for_each_address(spark, folder):
     # The cleaning rules have tests of their own; here each distinct raw value is cleaned by them once.
     guests = {}
