@@ -102,19 +102,6 @@ class WordEncoder:
         for text in alone:
             self.known[text.encode("utf-8")] = self._ids(text)
 
-    def encode(self, text: bytes, end_id: int | None = None) -> np.ndarray:
-        """The ids of one UTF-8 text, followed by ``end_id`` if one is given."""
-        words = text.split()
-        known = self.known
-        try:
-            ids = b"".join([known[w] for w in words])
-        except KeyError:
-            self._learn(list(dict.fromkeys(words)))
-            ids = b"".join([self.known[w] for w in words])
-        if end_id is not None:
-            ids += int(end_id).to_bytes(4, "little")
-        return np.frombuffer(ids, dtype=np.uint32)
-
     def encode_all(self, texts: pa.Array, end_id: int | None = None) -> list[np.ndarray]:
         """Encode a column of texts; a null text counts as empty.
 
@@ -122,17 +109,18 @@ class WordEncoder:
         """
         texts = texts.fill_null("").cast(pa.binary())
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+        end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
         out, at = [], 0
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + LEARNED_BYTES, side="right")))
-            part = texts.slice(at, to - at).to_pylist()
-            words = set().union(*map(bytes.split, part))
-            if not words <= self.known.keys():
-                if len(self.known) > self.remembered:
-                    self._learn(list(words))
-                else:
-                    self._learn(list(words.difference(self.known)))
-            out.extend(self.encode(text, end_id) for text in part)
+            # Each text is split once: its words keep their hashes from the search for new ones to the look-up of their ids.
+            split = [text.split() for text in texts.slice(at, to - at).to_pylist()]
+            words = set().union(*split)
+            new = words.difference(self.known)
+            if new:
+                self._learn(list(words if len(self.known) > self.remembered else new))
+            ids_of = self.known.__getitem__
+            out.extend(np.frombuffer(b"".join([*map(ids_of, text), end]), dtype=np.uint32) for text in split)
             at = to
         return out
 
