@@ -2,24 +2,33 @@
 
 A word-based tokenizer never joins text across ASCII white space, so a text's
 ids are its words' ids in order.  Each Python process remembers the words it
-has seen, which spares most of the tokenizer's work.
+has seen, which spares most of the tokenizer's work; new plain words are encoded
+side by side.
 """
 
 from __future__ import annotations
 
 import os
-import struct
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from lodgeflow.llm.byte_pairs import PairMerger, distinct_parts, join_parts
 from lodgeflow.llm.words import collect_less, free_memory, process_memory
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words in each of the two halves of a process's memory.
 REMEMBERED_WORDS = 600_000
-LEARNED_BYTES = 3_000_000
+LEARNED_BYTES = 12_000_000
+
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+# On each line western letters, then up to three signs; or any other word, without groups.
+_PLAIN_WORD = re.compile(f"^(?:([{_LETTERS}]{{1,32}})([{re.escape(_SIGNS)}]{{0,3}})|.*)$", re.MULTILINE)
 
 
 def default_tokenizer() -> str:
@@ -46,45 +55,44 @@ class WordEncoder:
         marks = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items()
                  if t.special and not (t.single_word or t.lstrip or t.rstrip)]
         self.mark = marks[0] if marks else None
-        # What the tokenizer does with capitals and with a full stop or comma after a letter.
-        word, stop, comma = map(self._ids, ("word", ".", ","))
-        self.ignores_case = self._ids("Word") == self._ids("wORD") == word
-        self.tails = {b".": stop, b",": comma} if (self._ids("word."), self._ids("word,")) == (word + stop, word + comma) else {}
-        # Lower-case ASCII words that reach the vocabulary unchanged can skip the steps before it.
-        probes = ["word", "tokenizer", "a", "zzyzx", "interoperability"]
-        self.unchanged = all(self._pieces(p) == self._ids(p) for p in probes)
-
-    def _pieces(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype=np.uint32).tobytes()
+        self.ignores_case = self._ids("Word") == self._ids("wORD") == self._ids("word")
+        self.merger = PairMerger.of(self.tokenizer)
+        self.tails: dict[str, bytes] = {"": b""}
+        if self.merger and not self._takes_plain_words():
+            self.merger = None
+
+    def _takes_plain_words(self) -> bool:
+        """Whether letters reach the vocabulary unchanged but for their case, apart from the signs after them."""
+        letters = [c for c in map(chr, range(256)) if re.match(f"[{_LETTERS}]", c)]
+        words = ["word", "tokenizer", "a", "zzyzx", "interoperability", *letters, *(f"e{c}a" for c in letters)]
+        ends = [sign * n for sign in _SIGNS for n in (1, 2, 3)] + [a + b for a in _SIGNS for b in ".,#"]
+        return (self.merger.encode([(w.lower() if self.ignores_case else w).encode("utf-8") for w in words]) == [self._ids(w) for w in words]
+                and all(self._ids("word" + end) == self._ids("word") + self._ids(end) for end in ends))
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
 
     def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words, each put together from its core and a closing mark."""
-        if len(self.known) > self.remembered:
-            self.older, self.known = self.known, {}
+        """Remember the ids of new words; plain ones are put together from their letters and the signs after them."""
         again = self.older.keys() & words
         self.known.update((word, self.older[word]) for word in again)
         words = [word for word in words if word not in again] if again else words
-        cores = {}
-        for word in words:
-            tail = word[-1:] if word[-1:] in self.tails and word[-2:-1].isalpha() else b""
-            core = word[:-1] if tail else word
-            cores[word] = (core.lower() if self.ignores_case else core), tail
-        new = {core for core, _ in cores.values()}.difference(self.known)
-        if new:
-            self._encode_words(list(new))
-        self.known.update((word, self.known[core] + self.tails.get(tail, b"")) for word, (core, tail) in cores.items())
+        if self.merger and words:
+            text = b"\n".join(words).decode("utf-8")
+            plain = _PLAIN_WORD.findall(text.lower() if self.ignores_case else text)
+            cores = "\n".join([core for core, _ in plain]).encode("utf-8").split(b"\n")
+            new = list(set(cores).difference(self.known, [b""]))
+            self.known.update(zip(new, self.merger.encode(new)))
+            for tail in {tail for _, tail in plain}.difference(self.tails):
+                self.tails[tail] = self._ids(tail)
+            known, tails = self.known, self.tails
+            known.update([(word, known[core] + tails[tail]) for word, core, (_, tail) in zip(words, cores, plain)
+                          if core and core != word])
+            words = [word for word, core in zip(words, cores) if not core]
+        if words:
+            self._encode_words(words)
 
     def _encode_words(self, words: list[bytes]) -> None:
-        if self.unchanged:
-            tokenize = self.tokenizer.model.tokenize
-            simple = [w for w in words if w.isalpha() and w.islower()]
-            for word in simple:
-                ids = [t.id for t in tokenize(word.decode("ascii"))]
-                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
-            words = [w for w in words if not (w.isalpha() and w.islower())]
         texts = [w.decode("utf-8") for w in words]
         alone = texts
         if self.mark:
@@ -103,26 +111,33 @@ class WordEncoder:
             self.known[text.encode("utf-8")] = self._ids(text)
 
     def encode_all(self, texts: pa.Array, end_id: int | None = None) -> list[np.ndarray]:
-        """Encode a column of texts; a null text counts as empty.
+        """Encode a column of texts; a null text counts as empty."""
+        return list(self.encode_each(texts, end_id))
 
-        New words of some megabytes of text are learned in one call.
-        """
+    def encode_each(self, texts: pa.Array, end_id: int | None = None) -> Iterator[np.ndarray]:
+        """Like :meth:`encode_all`, but holds the ids of some megabytes of text at a time."""
         texts = texts.fill_null("").cast(pa.binary())
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
-        out, at = [], 0
+        at = 0
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + LEARNED_BYTES, side="right")))
-            # Each text is split once: its words keep their hashes from the search for new ones to the look-up of their ids.
-            split = [text.split() for text in texts.slice(at, to - at).to_pylist()]
-            words = set().union(*split)
-            new = words.difference(self.known)
+            parts, numbers, firsts = distinct_parts(texts.slice(at, to - at), _SPACE, ~_SPACE)
+            if len(self.known) > self.remembered:
+                self.older, self.known = self.known, {}
+            words = [part.strip() for part in parts]
+            values = list(map(self.known.get, words))
+            new = [i for i, value in enumerate(values) if value is None]
             if new:
-                self._learn(list(words if len(self.known) > self.remembered else new))
-            ids_of = self.known.__getitem__
-            out.extend(np.frombuffer(b"".join([*map(ids_of, text), end]), dtype=np.uint32) for text in split)
+                self._learn(list({words[i] for i in new}))
+                for i in new:
+                    values[i] = self.known[words[i]]
+            joined = join_parts(values, numbers, firsts, end)
+            cuts = np.frombuffer(joined.buffers()[1], dtype=np.int64) // 4
+            ids = np.frombuffer(joined.buffers()[2] or b"", dtype=np.uint32, count=cuts[-1])
+            cuts = cuts.tolist()
+            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
             at = to
-        return out
 
 
 def encoder(path: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
