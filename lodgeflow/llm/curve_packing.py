@@ -10,6 +10,7 @@ last sequence of the whole table has padding.
 from __future__ import annotations
 
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -80,14 +81,13 @@ def _encode(tokenizer: str, end_id: int, remembered: int):
         narrow = words.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16
         for batch in batches:
             ids = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], names=["row", "doc_id"])
-            at = 0
+            encoded = iter(words.encode_each(batch.column(2), end_id))
             for names, offsets, data in text_blocks(ids, batch.column(2), BLOCK_BYTES):
-                encoded = words.encode_all(batch.column(2).slice(at, len(names)), end_id)
-                at += len(names)
+                coded = list(islice(encoded, len(names)))
                 yield pa.RecordBatch.from_arrays(
                     [names.field("row"), names.field("doc_id"), pa.array(curve_keys(offsets, data), pa.int64()),
-                     pa.array([len(x) for x in encoded], pa.int64()),
-                     pa.array([(x.astype(np.uint16) if narrow else x).tobytes() for x in encoded], pa.binary())],
+                     pa.array([len(x) for x in coded], pa.int64()),
+                     pa.array([(x.astype(np.uint16) if narrow else x).tobytes() for x in coded], pa.binary())],
                     names=["row", "doc_id", "curve", "doc_tokens", "ids"])
 
     return run
