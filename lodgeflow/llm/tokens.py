@@ -22,7 +22,8 @@ from lodgeflow.llm.words import collect_less, free_memory, process_memory
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words in each of the two halves of a process's memory.
 REMEMBERED_WORDS = 600_000
-LEARNED_BYTES = 12_000_000
+# Bytes of text encoded at a time for each word that may be remembered, so that both kinds of memory shrink together.
+BYTES_PER_WORD = 5
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -119,9 +120,9 @@ class WordEncoder:
         texts = texts.fill_null("").cast(pa.binary())
         sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
-        at = 0
+        at, portion = 0, BYTES_PER_WORD * self.remembered
         while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + LEARNED_BYTES, side="right")))
+            to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + portion, side="right")))
             parts, numbers, firsts = distinct_parts(texts.slice(at, to - at), _SPACE, ~_SPACE)
             if len(self.known) > self.remembered:
                 self.older, self.known = self.known, {}
